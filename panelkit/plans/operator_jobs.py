@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.functions import clean
+from panelkit.functions import sql_rules as R
 from panelkit.functions.keys import composite_key, resolve_secret
 from panelkit.operators import columns as cols
 from panelkit.operators import combine, reshape, rows, sampling
@@ -213,7 +214,8 @@ def bridge_join_job(spark: SparkSession, base_dir: str) -> DataFrame:
     nf = read_table(spark, base_dir, "nutrient_flows").select(
         "kt_id_b", F.col("jahr").alias("year"),
         *[F.col(s).cast("double").alias(d) for s, d in config.NUTRIENT_MEASURES.items()])
-    return combine.bridge_join(bridge, nf, ["kt_id_b", "year"], config.NUTRIENT_MEASURES.values(), ["kt_id_b"])
+    out = combine.bridge_join(bridge, nf, ["kt_id_b", "year"], config.NUTRIENT_MEASURES.values(), ["kt_id_b"])
+    return out.select("farm_id", "year", *config.NUTRIENT_MEASURES.values())
 
 
 def left_join_default_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,3 +273,107 @@ def sample_groups_job(spark: SparkSession, base_dir: str, fraction: float = conf
     """Every register farm, with exactly floor(fraction * farms) of them drawn."""
     fs = read_table(spark, base_dir, "farm_structure").select(F.col("bbs_id").alias("farm_id"))
     return sampling.sample_groups(fs, "farm_id", fraction, seed)
+
+
+def encode_inspection_categories_job(spark: SparkSession, base_dir: str,
+                                     min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
+    """Levels of theme, type and year among prepared inspection records, after the cutoff, with codes."""
+    frame = panel.inspections_frame(read_table(spark, base_dir, "inspections"), min_year)
+    return category_codes(frame, ["theme", "type", "year"], numeric=("year",))
+
+
+# ---- reference SQL (DuckDB, tables registered under their names) -----------------------------------------
+
+_AREA = ", ".join(AREA_COLUMNS)
+
+PARSE_DATE_SQL = f"SELECT kontrolldatum, {R.date('kontrolldatum')} AS date FROM (SELECT DISTINCT kontrolldatum FROM inspections)"
+EXTRACT_YEAR_SQL = (f"SELECT kontrolldatum, CAST(year({R.date('kontrolldatum')}) AS INTEGER) AS year "
+                    f"FROM (SELECT DISTINCT kontrolldatum FROM inspections)")
+PARSE_NUMERIC_SQL = f"SELECT ha_ln, {R.number('ha_ln')} AS value FROM (SELECT DISTINCT ha_ln FROM farm_structure)"
+PARSE_INTEGER_SQL = (f"SELECT gruendungsjahr, {R.integer('gruendungsjahr')} AS value "
+                     f"FROM (SELECT DISTINCT gruendungsjahr FROM farm_structure)")
+SENTINEL_TO_NULL_SQL = (f"SELECT jahrgang_bl, nullif({R.integer('jahrgang_bl')}, 0) AS value "
+                        f"FROM (SELECT DISTINCT jahrgang_bl FROM farm_structure)")
+BINARIZE_OUTCOME_SQL = (f"SELECT current_percent_fail, {R.outcome('current_percent_fail')} AS outcome "
+                        f"FROM (SELECT DISTINCT current_percent_fail FROM inspections)")
+LABEL_LEVELS_SQL = (f"SELECT current_percent_fail, {R.label('current_percent_fail')} AS label "
+                    f"FROM (SELECT DISTINCT current_percent_fail FROM inspections)")
+COMBINE_FLAGS_SQL = (
+    f"SELECT hat_strukturen, hat_strukturen_im_soemmerungsgebiet, "
+    f"{R.flag('hat_strukturen')} OR {R.flag('hat_strukturen_im_soemmerungsgebiet')} AS structures "
+    f"FROM (SELECT DISTINCT hat_strukturen, hat_strukturen_im_soemmerungsgebiet FROM farm_structure)")
+RECODE_VALUES_SQL = (f"SELECT kultur, {R.recode('kultur', config.CROP_GROUPS)} AS \"group\" "
+                     f"FROM (SELECT DISTINCT kultur FROM crop_areas)")
+COMPOSITE_KEY_SQL = (f"SELECT kt_id_b, jahr, {R.key_text('kt_id_b', 'jahr')} AS key_text "
+                     f"FROM (SELECT DISTINCT kt_id_b, jahr FROM farm_structure)")
+FILL_ZERO_SQL = ("SELECT bbs_id, jahr, total, " + ", ".join(f"{R.zero_fill(c)} AS {c}" for c in AREA_COLUMNS)
+                 + " FROM land_area")
+SCALE_PERCENT_SQL = "SELECT bbs_id, jahr, " + ", ".join(f"{c} * 100 AS {c}" for c in AREA_COLUMNS) + " FROM land_area"
+SHARE_OF_TOTAL_SQL = (f"SELECT kt_id_b, jahr, {R.share(HOF_NEFF, HOF_N)} AS hof_share, "
+                      f"{R.share(REC_NEFF, REC_N)} AS rec_share FROM nutrient_flows")
+RENAME_COLUMNS_SQL = "SELECT bbs_id AS farm_id, jahr AS year, kultur AS crop, ha AS ha_text FROM crop_areas"
+KEEP_COLUMNS_SQL = "SELECT kanton, jahr, bbs_id FROM farm_structure"
+DROP_COLUMNS_SQL = f"SELECT bbs_id, jahr, {_AREA} FROM land_area"
+FILTER_MIN_YEAR_SQL = f"SELECT * FROM farm_structure WHERE jahr >= {config.DEFAULT_MIN_YEAR}"
+_LAND_AREA_ALL = ["bbs_id", "jahr", "kanton", "zone", "total", "baeume", "andere_elemente", *AREA_COLUMNS[1:]]
+COMPLETE_CASES_SQL = "SELECT * FROM land_area WHERE " + " AND ".join(
+    [f"{c} IS NOT NULL" for c in _LAND_AREA_ALL]
+    + [f"NOT isnan({c})" for c in _LAND_AREA_ALL if c not in ("bbs_id", "jahr", "kanton", "zone")])
+
+_STRUCTURE_RAW = ["bbs_id", "kt_id_b", "jahr", "betriebsform_neu", "legal_form", "kanton", "zone_neu", "ha_ln", "sak",
+                  "gve_total", "hat_dz", "hat_sb", "nachweis_erfuellt", "hat_biobeitraege", "erhebungsnorm_erfuellt",
+                  "jahrgang_bl", "gruendungsjahr", "hat_strukturen", "hat_strukturen_im_soemmerungsgebiet"]
+
+
+def _cardinality_sql(source: str) -> str:
+    parts = [f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) "
+             f"AS BIGINT) AS \"distinct\" FROM {source}" for c in _STRUCTURE_RAW]
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_CARDINALITY_SQL = _cardinality_sql("farm_structure")
+DROP_CONSTANT_COLUMNS_SQL = (
+    "WITH subset AS (SELECT * FROM farm_structure WHERE kanton = 'BS' AND jahr = 2024), card AS ("
+    + _cardinality_sql("subset") + ") SELECT column_name, \"distinct\", \"distinct\" >= 2 AS kept FROM card")
+
+LEFT_ENRICH_SQL = ("SELECT s.bbs_id AS farm_id, s.jahr AS year, s.ha_ln, a.total, a.gruenflaeche FROM farm_structure s "
+                   "LEFT JOIN land_area a ON s.bbs_id = a.bbs_id AND s.jahr = a.jahr")
+BRIDGE_JOIN_SQL = ("SELECT s.bbs_id AS farm_id, s.jahr AS year, "
+                   + ", ".join(f"{R.zero_fill('n.' + src)} AS {dst}" for src, dst in config.NUTRIENT_MEASURES.items())
+                   + " FROM farm_structure s LEFT JOIN nutrient_flows n ON s.kt_id_b = n.kt_id_b AND s.jahr = n.jahr")
+PARTITION_BY_MEMBERSHIP_SQL = ("SELECT bbs_id AS farm_id, jahr AS year, EXISTS (SELECT 1 FROM milk_deliveries m "
+                               "WHERE m.bbs_id = s.bbs_id) AS in_set FROM farm_structure s")
+UNION_SOURCES_SQL = "SELECT * FROM animals_yearround UNION ALL BY NAME SELECT * FROM animals_summering"
+
+_HA = R.number("ha")
+_GROUP = R.recode("kultur", config.CROP_GROUPS)
+PIVOT_SUM_SQL = (
+    f"WITH c AS (SELECT bbs_id, jahr, {_GROUP} AS grp, {_HA} AS ha FROM crop_areas) SELECT bbs_id AS farm_id, jahr AS year, "
+    + ", ".join(
+        f"CASE WHEN bool_or(grp = {R.quote(g)} AND ha IS NULL) THEN NULL "
+        f"ELSE coalesce(sum(CASE WHEN grp = {R.quote(g)} THEN ha END), 0.0) END AS {g}"
+        for g in config.CROP_GROUPS.values())
+    + " FROM c GROUP BY bbs_id, jahr")
+
+
+def _levels_sql(source: str, columns: list[str], numeric: tuple[str, ...] = ()) -> str:
+    unions = " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level FROM {source}" for c in columns)
+    num = " ".join(f"WHEN '{c}' THEN CAST(level AS DOUBLE)" for c in numeric) or "WHEN NULL THEN NULL"
+    return (f"SELECT column_name, level, CAST(dense_rank() OVER (PARTITION BY column_name ORDER BY "
+            f"(CASE column_name {num} END) NULLS LAST, level) AS INTEGER) AS code "
+            f"FROM (SELECT DISTINCT column_name, level FROM ({unions}) WHERE level IS NOT NULL)")
+
+
+_STRUCTURE_CATEGORIES_SQL = ", ".join(
+    [f"{R.text(src)} AS {dst}" for src, dst in config.STRUCTURE_CATEGORIES.items()]
+    + [f"{R.flag('hat_strukturen')} OR {R.flag('hat_strukturen_im_soemmerungsgebiet')} AS structures"])
+ENCODE_CATEGORIES_SQL = (f"WITH p AS (SELECT {_STRUCTURE_CATEGORIES_SQL} FROM farm_structure) "
+                         + _levels_sql("p", list(config.STRUCTURE_CATEGORY_OUTPUT)))
+
+PREPARED_INSPECTIONS_SQL = (
+    f"SELECT agis_nummer, d AS date, CAST(year(d) AS INTEGER) AS year, {R.text('type')} AS type, "
+    f"{R.text('v_theme')} AS theme, {R.label('current_percent_fail')} AS result, "
+    f"{R.label('previous_percent_fail')} AS previous "
+    f"FROM (SELECT *, {R.date(R.text('kontrolldatum'))} AS d FROM inspections) WHERE year(d) >= {config.DEFAULT_MIN_YEAR}")
+ENCODE_INSPECTION_CATEGORIES_SQL = (f"WITH p AS ({PREPARED_INSPECTIONS_SQL}) "
+                                    + _levels_sql("p", ["theme", "type", "year"], numeric=("year",)))

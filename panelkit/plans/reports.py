@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from panelkit import config
 from panelkit.functions import clean
+from panelkit.functions import sql_rules as R
 from panelkit.functions.keys import composite_key
 from panelkit.operators.combine import mark_membership, union_sources
 from panelkit.plans import panel
+from panelkit.plans.operator_jobs import PREPARED_INSPECTIONS_SQL
 from panelkit.plans.panel import FID, YR
 from panelkit.plans.workspace import job_dir
 from panelkit.sources.tables import read_table
@@ -135,3 +137,48 @@ def unmapped_crops_report(spark: SparkSession, base_dir: str) -> DataFrame:
     unmapped = crops.where(clean.recode_values("kultur", config.CROP_GROUPS).isNull())
     return unmapped.groupBy("kultur").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(clean.parse_numeric("ha")).alias("hectares"))
+
+
+# ---- reference SQL (DuckDB, tables registered under their names) -----------------------------------------
+
+ORPHAN_NUTRIENT_KEYS_SQL = (
+    "SELECT kt_id_b, jahr, count(*) AS rows FROM nutrient_flows n WHERE NOT EXISTS (SELECT 1 FROM farm_structure s "
+    "WHERE s.kt_id_b = n.kt_id_b AND s.jahr = n.jahr) GROUP BY kt_id_b, jahr")
+
+_COVERAGE = {
+    "with_structure": "farm_structure", "with_milk": "milk_deliveries", "with_area": "land_area",
+    "with_crops": "crop_areas",
+}
+SOURCE_COVERAGE_BY_YEAR_SQL = (
+    f"WITH p AS ({PREPARED_INSPECTIONS_SQL}), a AS (SELECT bbs_id, jahr FROM animals_yearround UNION ALL "
+    "SELECT bbs_id, jahr FROM animals_summering) SELECT year, count(*) AS records, "
+    + ", ".join(f"CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM {t} x WHERE x.bbs_id = p.agis_nummer AND x.jahr = p.year) "
+                f"THEN 1 ELSE 0 END) AS BIGINT) AS {flag}" for flag, t in _COVERAGE.items())
+    + ", CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM a x WHERE x.bbs_id = p.agis_nummer AND x.jahr = p.year) "
+    "THEN 1 ELSE 0 END) AS BIGINT) AS with_animals FROM p GROUP BY year")
+
+QUARANTINE_INSPECTION_ROWS_SQL = (
+    "SELECT * FROM (SELECT *, CASE WHEN " + R.date(R.text("kontrolldatum")) + " IS NULL THEN 'bad_date' "
+    "WHEN agis_nummer IS NULL THEN 'no_farm_id' WHEN " + R.label("current_percent_fail") + " IS NULL "
+    "THEN 'bad_result' END AS reason FROM inspections) WHERE reason IS NOT NULL")
+
+JOIN_FANOUT_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{source}' AS source, key_text, count(*) AS rows FROM (SELECT {R.key_text(*parts)} AS key_text "
+    f"FROM {table}) GROUP BY key_text HAVING count(*) > 1"
+    for source, table, parts in (
+        ("farm_structure", "farm_structure", ("bbs_id", "jahr")),
+        ("nutrient_flows", "nutrient_flows", ("kt_id_b", "jahr")),
+        ("land_area", "land_area", ("bbs_id", "jahr")),
+        ("animals", "(SELECT bbs_id, jahr FROM animals_yearround UNION ALL SELECT bbs_id, jahr FROM animals_summering)",
+         ("bbs_id", "jahr")),
+    ))
+
+UNPARSEABLE_VALUES_REPORT_SQL = (
+    "SELECT table_name, column_name, raw_value, count(*) AS rows FROM ("
+    + " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS raw_value FROM {t}"
+                         for t, cols in config.NUMBER_TEXT_COLUMNS.items() for c in cols)
+    + ") WHERE raw_value IS NOT NULL AND " + R.number("raw_value") + " IS NULL GROUP BY table_name, column_name, raw_value")
+
+UNMAPPED_CROPS_REPORT_SQL = (
+    "SELECT kultur, count(*) AS rows, sum(" + R.number("ha") + ") AS hectares FROM crop_areas WHERE "
+    + R.recode("kultur", config.CROP_GROUPS) + " IS NULL GROUP BY kultur")
