@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import config
+from panelkit.functions import sql_rules as R
 from panelkit.functions.keys import resolve_secret
 from panelkit.plans import panel
 from panelkit.plans.panel import FID, YR
+from panelkit.plans.operator_jobs import PIVOT_SUM_SQL, PREPARED_INSPECTIONS_SQL
 from panelkit.plans.workspace import job_dir, secret_tag
 from panelkit.sources.tables import read_table, write_panel
 
@@ -135,3 +137,71 @@ def write_panel_job(spark: SparkSession, base_dir: str, secret: str | None = Non
     write_panel(panel.prepare_inspections(read_table(spark, base_dir, "inspections"), key, min_year), target)
     back = spark.read.parquet(target)
     return back.select(*[F.col(c) for c in panel.INSPECTION_OUTPUT])
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------------------
+# These queries call a SQL function pseudonym(text) (the keyed hash) and read milk_deliveries with its
+# file_row_number, so they need a connection that provides both.
+
+_ID = "pseudonym(" + R.key_text("p.agis_nummer", "p.year") + ")"
+_FARM = "pseudonym(CAST(p.agis_nummer AS VARCHAR))"
+_P_COLS = f"{_ID} AS ID, {_FARM} AS farm, p.date, p.year, p.type, p.theme, p.result, p.previous"
+
+PREPARE_INSPECTIONS_SQL = f"SELECT {_P_COLS} FROM ({PREPARED_INSPECTIONS_SQL}) p"
+
+_STRUCTURE_ATTRS = (
+    [f"{R.text(src)} AS {dst}" for src, dst in config.STRUCTURE_CATEGORIES.items()]
+    + [f"{R.number(src)} AS {dst}" for src, dst in config.STRUCTURE_MEASURES.items()]
+    + [f"nullif({R.integer(src)}, 0) AS {dst}" for src, dst in config.STRUCTURE_YEARS.items()]
+    + [f"{R.flag('hat_strukturen')} OR {R.flag('hat_strukturen_im_soemmerungsgebiet')} AS structures"]
+)
+PREPARED_STRUCTURE_SQL = (
+    f"SELECT bbs_id, jahr, {R.key_text(R.text('kt_id_b'), 'jahr')} AS kt_key, {', '.join(_STRUCTURE_ATTRS)} "
+    "FROM farm_structure")
+_S_OUT = ", ".join(f"s.{c}" for c in config.STRUCTURE_OUTPUT)
+
+PREPARE_STRUCTURE_SQL = (
+    f"SELECT pseudonym({R.key_text('bbs_id', 'jahr')}) AS ID, pseudonym(kt_key) AS KTID, {_S_OUT} "
+    f"FROM ({PREPARED_STRUCTURE_SQL}) s")
+
+ATTACH_NUTRIENTS_SQL = (
+    f"SELECT pseudonym({R.key_text('s.bbs_id', 's.jahr')}) AS ID, {_S_OUT}, "
+    + ", ".join(f"{R.zero_fill('n.' + src)} AS {dst}" for src, dst in config.NUTRIENT_MEASURES.items())
+    + f" FROM ({PREPARED_STRUCTURE_SQL}) s LEFT JOIN nutrient_flows n ON s.kt_key = {R.key_text('n.kt_id_b', 'n.jahr')}")
+
+MILK_FIRST_SQL = ("SELECT bbs_id, jahr, milch_kg FROM milk_deliveries "
+                  "QUALIFY row_number() OVER (PARTITION BY bbs_id, jahr ORDER BY file_row_number) = 1")
+
+ATTACH_MILK_SQL = (
+    f"SELECT {_P_COLS}, coalesce({R.number('m.milch_kg')}, 0.0) AS milk FROM ({PREPARED_INSPECTIONS_SQL}) p "
+    f"LEFT JOIN ({MILK_FIRST_SQL}) m ON m.bbs_id = p.agis_nummer AND m.jahr = p.year")
+
+MILK_BY_FARM_YEAR_SQL = (f"SELECT pseudonym({R.key_text('bbs_id', 'jahr')}) AS ID, bbs_id AS farm_id, jahr AS year, "
+                         f"{R.number('milch_kg')} AS milk FROM ({MILK_FIRST_SQL})")
+
+_AREA = ", ".join(f"{R.zero_fill(src)} * 100 AS {dst}" for src, dst in config.AREA_SHARES.items())
+ATTACH_AREA_SQL = (
+    f"SELECT {_P_COLS}, " + ", ".join(f"a.{c}" for c in config.AREA_SHARES.values())
+    + f" FROM ({PREPARED_INSPECTIONS_SQL}) p LEFT JOIN (SELECT bbs_id, jahr, {_AREA} FROM land_area) a "
+    "ON a.bbs_id = p.agis_nummer AND a.jahr = p.year")
+
+_GROUPS = list(config.CROP_GROUPS.values())
+CROP_HECTARES_WIDE_SQL = (f"SELECT pseudonym({R.key_text('farm_id', 'year')}) AS ID, * FROM ({PIVOT_SUM_SQL})")
+ATTACH_CROP_SHARES_SQL = (
+    f"SELECT {_P_COLS}, s.LN, " + ", ".join(f"{R.share('w.' + g, 's.LN')} AS {g}" for g in _GROUPS)
+    + f" FROM ({PREPARED_INSPECTIONS_SQL}) p LEFT JOIN ({PREPARED_STRUCTURE_SQL}) s "
+    "ON s.bbs_id = p.agis_nummer AND s.jahr = p.year "
+    f"LEFT JOIN ({PIVOT_SUM_SQL}) w ON w.farm_id = p.agis_nummer AND w.year = p.year")
+CROP_SHARES_BY_FARM_YEAR_SQL = (
+    f"SELECT pseudonym({R.key_text('s.bbs_id', 's.jahr')}) AS ID, s.LN, "
+    + ", ".join(f"{R.share('w.' + g, 's.LN')} AS {g}" for g in _GROUPS)
+    + f" FROM ({PREPARED_STRUCTURE_SQL}) s LEFT JOIN ({PIVOT_SUM_SQL}) w ON w.farm_id = s.bbs_id AND w.year = s.jahr")
+
+_ANIMALS = ", ".join(f"{R.zero_fill(R.number(src))} * 100 AS {dst}" for src, dst in config.ANIMAL_SHARES.items())
+ANIMALS_SQL = (f"SELECT bbs_id, jahr, {_ANIMALS} FROM animals_yearround UNION ALL "
+               f"SELECT bbs_id, jahr, {_ANIMALS} FROM animals_summering")
+ANIMALS_STACKED_SQL = (f"SELECT pseudonym({R.key_text('bbs_id', 'jahr')}) AS ID, bbs_id AS farm_id, jahr AS year, "
+                       + ", ".join(config.ANIMAL_SHARES.values()) + f" FROM ({ANIMALS_SQL})")
+ATTACH_ANIMALS_SQL = (
+    f"SELECT {_P_COLS}, " + ", ".join(f"a.{c}" for c in config.ANIMAL_SHARES.values())
+    + f" FROM ({PREPARED_INSPECTIONS_SQL}) p LEFT JOIN ({ANIMALS_SQL}) a ON a.bbs_id = p.agis_nummer AND a.jahr = p.year")
