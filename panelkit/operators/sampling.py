@@ -83,16 +83,23 @@ def group_split(
     group: str = "farm",
     theme_column: str = "theme",
     groups: Sequence[str] = (),
+    materialize: bool = False,
 ) -> GroupSplit:
     """Split one theme's complete rows into train and test by group.
 
     Steps, in order: keep rows of ``theme``; keep the group, the predictors and any extra ``groups``
     columns; drop rows with a null or NaN; drop predictors with fewer than two distinct values (the group
     column is never dropped); draw floor(fraction * groups) groups for training.
+
+    With ``materialize`` the complete rows are written once with ``checkpoint()`` (to the session's
+    checkpoint folder), so the column statistics, the draw and later model fits read them instead of
+    recomputing the input.
     """
     cols = list(dict.fromkeys([group, *predictors, *groups]))
     rows = df.where(F.col(theme_column) == F.lit(theme)).select(*[F.col(f"`{c}`") for c in cols])
     rows = complete_cases(rows)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     informative = set(informative_columns(rows, [c for c in cols if c != group]))
     kept = [c for c in cols if c == group or c in informative]
     rows = rows.select(*[F.col(f"`{c}`") for c in kept])

@@ -13,7 +13,7 @@ from panelkit.operators.rows import complete_cases
 from panelkit.operators.sampling import GroupSplit, group_split, sample_groups
 from panelkit.plans import panel
 from panelkit.plans.stage_jobs import load_tables
-from panelkit.plans.workspace import job_dir, secret_tag
+from panelkit.plans.workspace import job_dir, secret_tag, shared_dir
 
 
 def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, theme: str = config.DEFAULT_THEME,
@@ -21,8 +21,9 @@ def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, t
                 seed: int = config.DEFAULT_SEED) -> GroupSplit:
     """The group split of one theme of the assembled panel (farm, kept predictors, ``is_train``)."""
     key = resolve_secret(secret, spark=spark)
+    shared_dir(spark)
     data = panel.assemble_panel(load_tables(spark, base_dir), key)
-    return group_split(data, theme, predictors, fraction, seed)
+    return group_split(data, theme, predictors, fraction, seed, materialize=True)
 
 
 def group_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,
