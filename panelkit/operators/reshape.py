@@ -75,12 +75,17 @@ def pivot_sum(
     id is pre-reduced on the map side and the job shuffles once.
     """
     rename = dict(rename or {})
-    name, value = F.col(names_col), F.col(values_col)
-    aggs = []
+    value = F.col(values_col)
+    slots = []
     for i, cat in enumerate(categories):
-        hit = name == F.lit(cat)
+        slots += [F.lit(cat), F.lit(i)]
+    # The category's position, looked up once per row; each aggregate then compares one integer.
+    idx = F.try_element_at(F.create_map(*slots), F.col(names_col))
+    aggs = []
+    for i in range(len(categories)):
+        hit = idx == F.lit(i)
         aggs.append(F.sum(F.when(hit, value)).alias(f"__s_{i}"))
-        aggs.append(F.max(hit & value.isNull()).alias(f"__n_{i}"))
+        aggs.append(F.max(F.when(hit, value.isNull())).alias(f"__n_{i}"))
     grouped = df.groupBy(*id_cols).agg(*aggs)
     out = []
     for i, cat in enumerate(categories):
