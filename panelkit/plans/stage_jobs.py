@@ -205,3 +205,20 @@ ANIMALS_STACKED_SQL = (f"SELECT pseudonym({R.key_text('bbs_id', 'jahr')}) AS ID,
 ATTACH_ANIMALS_SQL = (
     f"SELECT {_P_COLS}, " + ", ".join(f"a.{c}" for c in config.ANIMAL_SHARES.values())
     + f" FROM ({PREPARED_INSPECTIONS_SQL}) p LEFT JOIN ({ANIMALS_SQL}) a ON a.bbs_id = p.agis_nummer AND a.jahr = p.year")
+
+_SN = (f"SELECT s.bbs_id, s.jahr, {_S_OUT}, "
+       + ", ".join(f"{R.zero_fill('n.' + src)} AS {dst}" for src, dst in config.NUTRIENT_MEASURES.items())
+       + f" FROM ({PREPARED_STRUCTURE_SQL}) s LEFT JOIN nutrient_flows n ON s.kt_key = {R.key_text('n.kt_id_b', 'n.jahr')}")
+ASSEMBLE_PANEL_SQL = (
+    f"SELECT {_P_COLS}, "
+    + ", ".join(f"sn.{c}" for c in (*config.STRUCTURE_OUTPUT, *config.NUTRIENT_MEASURES.values()))
+    + f", coalesce({R.number('m.milch_kg')}, 0.0) AS milk, "
+    + ", ".join(f"a.{c}" for c in config.AREA_SHARES.values()) + ", "
+    + ", ".join(f"{R.share('w.' + g, 'sn.LN')} AS {g}" for g in _GROUPS) + ", "
+    + ", ".join(f"an.{c}" for c in config.ANIMAL_SHARES.values())
+    + f" FROM ({PREPARED_INSPECTIONS_SQL}) p"
+    + f" LEFT JOIN ({_SN}) sn ON sn.bbs_id = p.agis_nummer AND sn.jahr = p.year"
+    + f" LEFT JOIN ({MILK_FIRST_SQL}) m ON m.bbs_id = p.agis_nummer AND m.jahr = p.year"
+    + f" LEFT JOIN (SELECT bbs_id, jahr, {_AREA} FROM land_area) a ON a.bbs_id = p.agis_nummer AND a.jahr = p.year"
+    + f" LEFT JOIN ({PIVOT_SUM_SQL}) w ON w.farm_id = p.agis_nummer AND w.year = p.year"
+    + f" LEFT JOIN ({ANIMALS_SQL}) an ON an.bbs_id = p.agis_nummer AND an.jahr = p.year")

@@ -94,3 +94,14 @@ def test_panel_has_no_raw_identifier(spark):
     raw = {"agis_nummer", "bbs_id", "kt_id_b", "_fid", "_yr", "_kt"}
     assert not raw & set(out.columns)
     assert set(config.CROP_GROUPS.values()) <= set(out.columns)
+
+
+def test_panel_fails_on_a_missing_required_column(spark):
+    import pytest
+
+    from panelkit.operators.columns import MissingColumnError
+
+    tables = golden_tables(spark)
+    tables["land_area"] = tables["land_area"].drop("andere_elemente")
+    with pytest.raises(MissingColumnError):
+        panel.assemble_panel(tables, TEST_KEY)

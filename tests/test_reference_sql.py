@@ -49,6 +49,7 @@ PLAIN = {
 }
 
 PSEUDONYMOUS = {
+    "assemble_panel": (S.assemble_panel_job, S.ASSEMBLE_PANEL_SQL),
     "prepare_inspections": (S.prepare_inspections_job, S.PREPARE_INSPECTIONS_SQL),
     "prepare_structure": (S.prepare_structure_job, S.PREPARE_STRUCTURE_SQL),
     "attach_nutrients": (S.attach_nutrients_job, S.ATTACH_NUTRIENTS_SQL),
