@@ -33,3 +33,13 @@ def test_failure_model_beats_chance_on_held_out_farms(spark, tmp_path):
     assert (tmp_path / "model" / "metadata").exists()
     train = split_jobs.panel_split(spark, data_dir("0.01"), TEST_KEY).train.select("farm").distinct().collect()
     assert not {r.farm for r in train} & {r.farm for r in scored}
+
+
+def test_split_summary_agrees_with_group_split(spark):
+    summary = {r.theme: r for r in split_jobs.split_summary_job(spark, data_dir("0.01"), TEST_KEY, seed=5).collect()}
+    one = split_jobs.panel_split(spark, data_dir("0.01"), TEST_KEY, theme="Tierschutz", seed=5)
+    row = summary["Tierschutz"]
+    assert row.rows == one.original.count() and row.train_rows == one.train.count()
+    assert row.farms == one.original.select("farm").distinct().count()
+    for r in summary.values():
+        assert r.train_farms == math.floor(0.8 * r.farms) and r.train_rows + r.test_rows == r.rows
