@@ -1,7 +1,7 @@
-"""The cleaning rules written as SQL expressions (DuckDB dialect), for reference queries over the extracts.
+"""The cleaning rules written as SQL expressions (DuckDB dialect), for equivalent queries over the extracts.
 
 Each function returns the SQL text of the same rule as the Column function of the same name in
-:mod:`panelkit.functions.clean`; the reference queries beside the jobs are built from them.
+:mod:`panelkit.functions.clean`; the equivalent queries beside the jobs are built from them.
 """
 
 from __future__ import annotations

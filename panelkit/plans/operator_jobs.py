@@ -282,7 +282,7 @@ def encode_inspection_categories_job(spark: SparkSession, base_dir: str,
     return category_codes(frame, ["theme", "type", "year"], numeric=("year",))
 
 
-# ---- reference SQL (DuckDB, tables registered under their names) -----------------------------------------
+# ---- equivalent SQL (DuckDB, tables registered under their names) -----------------------------------------
 
 _AREA = ", ".join(AREA_COLUMNS)
 

@@ -139,7 +139,7 @@ def unmapped_crops_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum(clean.parse_numeric("ha")).alias("hectares"))
 
 
-# ---- reference SQL (DuckDB, tables registered under their names) -----------------------------------------
+# ---- equivalent SQL (DuckDB, tables registered under their names) -----------------------------------------
 
 ORPHAN_NUTRIENT_KEYS_SQL = (
     "SELECT kt_id_b, jahr, count(*) AS rows FROM nutrient_flows n WHERE NOT EXISTS (SELECT 1 FROM farm_structure s "

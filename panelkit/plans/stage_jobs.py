@@ -139,7 +139,7 @@ def write_panel_job(spark: SparkSession, base_dir: str, secret: str | None = Non
     return back.select(*[F.col(c) for c in panel.INSPECTION_OUTPUT])
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------------------------
+# ---- equivalent SQL (DuckDB) ------------------------------------------------------------------------------
 # These queries call a SQL function pseudonym(text) (the keyed hash) and read milk_deliveries with its
 # file_row_number, so they need a connection that provides both.
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, over the sf0.01 extracts."""
+"""Each job against its equivalent SQL in DuckDB, over the sf0.01 extracts."""
 
 import hashlib
 import hmac
