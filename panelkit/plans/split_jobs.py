@@ -39,12 +39,14 @@ def split_summary_job(spark: SparkSession, base_dir: str, secret: str | None = N
     """Per theme: farms and rows after dropping incomplete rows, and how they fall on each side.
 
     All themes are split in one distributed pass (strata of one sampling job), not in a loop; dropping
-    constant predictors does not change which rows remain, so it is not needed for the counts.
+    constant predictors does not change which rows remain, so it is not needed for the counts. The
+    complete rows are checkpointed once and read by both the draw and the row counts.
     """
     key = resolve_secret(secret, spark=spark)
+    shared_dir(spark)
     data = panel.assemble_panel(load_tables(spark, base_dir), key)
     cols = list(dict.fromkeys(["theme", "farm", *predictors]))
-    rows = complete_cases(data.where(F.col("theme").isNotNull()).select(*cols))
+    rows = complete_cases(data.where(F.col("theme").isNotNull()).select(*cols)).checkpoint(eager=True)
     chosen = sample_groups(rows, "farm", fraction, seed, by=["theme"], flag="is_train")
     farms = chosen.groupBy("theme").agg(
         F.count(F.lit(1)).alias("farms"), F.sum(F.col("is_train").cast("long")).alias("train_farms"))
