@@ -177,11 +177,14 @@ def encode_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_codes(frame, config.STRUCTURE_CATEGORY_OUTPUT)
 
 
-def category_codes(df: DataFrame, columns, numeric: tuple[str, ...] = ()) -> DataFrame:
+def category_codes(df: DataFrame, columns, numeric: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """One row per column and distinct non-null value: the value as text and its 1-based sorted rank.
 
     Text sorts by code points; columns in ``numeric`` sort by value. Values are reduced to distinct
-    (column, level) pairs map-side before the per-column ranking.
+    (column, level) pairs map-side. Ranks are computed without gathering a column in one task: the
+    levels are range-partitioned in sort order, each range is counted (a table of at most
+    ``columns x partitions`` rows), and a level's code is the count of the ranges before it plus its
+    position within its own range.
     """
     entries = [
         F.struct(
@@ -192,8 +195,15 @@ def category_codes(df: DataFrame, columns, numeric: tuple[str, ...] = ()) -> Dat
         for c in columns
     ]
     levels = df.select(F.inline(F.array(*entries))).where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("level"))
-    return levels.select("column_name", "level", F.dense_rank().over(w).cast("int").alias("code"))
+    order = [F.col("column_name"), F.col("num").asc_nulls_last(), F.col("level")]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = levels.repartitionByRange(n, *order).withColumn("__p", F.spark_partition_id())
+    sizes = ranged.groupBy("column_name", "__p").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy("column_name").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("column_name", "__p", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__o"))
+    within = Window.partitionBy("column_name", "__p").orderBy(F.col("num").asc_nulls_last(), F.col("level"))
+    ranked = ranged.withColumn("__r", F.row_number().over(within)).join(offsets, ["column_name", "__p"], "inner")
+    return ranked.select("column_name", "level", (F.col("__o") + F.col("__r")).cast("int").alias("code"))
 
 
 # ---- joins, grouping, reshaping ------------------------------------------------------------------------

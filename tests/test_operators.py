@@ -78,3 +78,16 @@ def test_union_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([("x", 1)], "v string, k int")
     assert sorted(combine.union_sources(a, b).collect()) == sorted([a.first(), a.first()])
+
+
+def test_category_codes_across_ranges(spark):
+    from panelkit.plans.operator_jobs import category_codes
+
+    words = [f"w{i:03d}" for i in range(300)] + ["B", "a", "Ä", None]
+    years = [2024, 2019, 2021, 2019, None]
+    rows = [(w, years[i % len(years)]) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "t string, y int")
+    got = {(r.column_name, r.level): r.code for r in category_codes(df, ["t", "y"], numeric=("y",), partitions=7).collect()}
+    text = sorted({w for w in words if w is not None})
+    assert {lvl: c for (col, lvl), c in got.items() if col == "t"} == {w: i + 1 for i, w in enumerate(text)}
+    assert {lvl: c for (col, lvl), c in got.items() if col == "y"} == {"2019": 1, "2021": 2, "2024": 3}
