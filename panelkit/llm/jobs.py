@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.mixing import mix_sources
+from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_rules import COUNTS, apply_quality_rules
 from panelkit.llm.token_files import read_tokens, write_tokens
@@ -44,3 +45,8 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality rules' counts and verdict for every document."""
     judged = apply_quality_rules(table(spark, base_dir, "documents"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links to different texts."""
+    return near_duplicates(table(spark, base_dir, "documents"))
