@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
 from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_rules import COUNTS, apply_quality_rules
+from panelkit.llm.repeats import repeated_passages, without_ranges
 from panelkit.llm.token_files import read_tokens, write_tokens
 from panelkit.llm.tokens import tokenizer_file
 from panelkit.plans.workspace import shared_dir
@@ -50,3 +54,20 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links to different texts."""
     return near_duplicates(table(spark, base_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that the corpus repeats are removed."""
+
+    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, ranges in batch.itertuples(index=False):
+                kept, size, removed, spans = without_ranges(text, ranges)
+                rows.append((doc_id, size, removed, spans, sha256(kept).hexdigest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return docs.join(repeated_passages(docs), "doc_id", "left").mapInPandas(
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )

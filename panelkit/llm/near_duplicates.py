@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
-from panelkit.llm.groups import sorted_groups, whole_groups
+from panelkit.llm.groups import in_blocks, sorted_groups, whole_groups
 from panelkit.llm.settle import settle
 
 SKETCH_BITS = 192
@@ -98,19 +98,6 @@ def roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def in_blocks(members: DataFrame, keys: list[str], weight: str, most: int) -> DataFrame:
-    """``members`` with the blocks i and j of their group. A group whose ``weight`` exceeds ``most`` has
-    several blocks, and each row then goes to every pair of blocks that holds its own."""
-    sizes = members.groupBy(*keys).agg(
-        F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("rows")
-    ).where("rows > 1").drop("rows")
-    return (
-        members.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "other")
-    )
-
-
 def alike(group: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions (a, b) of the pairs whose sizes and sketches allow ``similarity``.
 
