@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicates
+from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
+from panelkit.llm.page_text import extract_pages
+from panelkit.llm.perspectives import rotate_perspectives
+from panelkit.llm.quality_model import quality_score, train_quality_model
 from panelkit.llm.quality_rules import COUNTS, apply_quality_rules
 from panelkit.llm.repeats import repeated_passages, without_ranges
 from panelkit.llm.token_files import read_tokens, write_tokens
@@ -71,3 +75,30 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.join(repeated_passages(docs), "doc_id", "left").mapInPandas(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+
+
+def quality_scores(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality scores of all documents, from a model that never saw a fifth of the labels."""
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(docs, known)
+    return docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
+
+
+def dialogue_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation as chat data, once for each of its speakers."""
+    return rotate_perspectives(table(spark, base_dir, "conversations"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")

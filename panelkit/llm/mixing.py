@@ -13,12 +13,14 @@ and a repeated task repeats its draws. Only one row per source reaches the drive
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from panelkit.llm.measures import WORD
 from panelkit.llm.settle import settle
@@ -171,3 +173,28 @@ def mix_sources(
         .select("shard", "slot", "offset", "doc_id", "pass", "first_word", "n_words")
     )
     return sized.drop("source_no"), spans
+
+
+def mixed_documents(docs: DataFrame, spans: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: one row for each pass and each unbroken run of words, with
+    ``text`` cut to it. A document that a pass takes whole keeps its text as it is. Rows without doc_id have no
+    place in the mix."""
+    taken = spans.groupBy("doc_id").agg(F.collect_list(F.struct("pass", "first_word", "n_words")).alias("_taken"))
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def cut(texts: pd.Series, taken: pd.Series) -> pd.Series:
+        return pd.Series([cut_text(t, spans) for t, spans in zip(texts, taken)])
+
+    return docs.join(taken, "doc_id").withColumn(text, F.explode(cut.asNondeterministic()(text, "_taken"))).select(*docs.columns)
+
+
+def cut_text(text: str, spans: list) -> list[str]:
+    """The runs of words that ``spans`` take from a text, in order of pass and place."""
+    runs: list[list[int]] = []
+    for turn, first, count in sorted((s["pass"], s["first_word"], s["n_words"]) for s in spans):
+        if runs and runs[-1][0] == turn and runs[-1][2] == first:
+            runs[-1][2] += count
+        else:
+            runs.append([turn, first, first + count])
+    words = [m.span() for m in re.finditer(WORD, text)]
+    return [text if last - first == len(words) else text[words[first][0] : words[last - 1][1]] for _, first, last in runs]

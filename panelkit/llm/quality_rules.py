@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.measures import count_text
+from panelkit.llm.settle import settle
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -55,7 +56,7 @@ def base_failed(min_words: int, max_repeat_percent: int) -> Column:
 
 def apply_quality_rules(
     docs: DataFrame, fences: tuple[Fence, ...] = FENCES, reach: float = 3.0, min_words: int = 50,
-    max_repeat_percent: int = 50, accuracy: int = 10_000,
+    max_repeat_percent: int = 50, accuracy: int = 10_000, small_groups: int = 50_000,
 ) -> DataFrame:
     """Every row of ``docs`` with its counts, ``base_failed`` and ``kept``.
 
@@ -78,6 +79,9 @@ def apply_quality_rules(
         counted.where(~F.col("base_failed")).groupBy("lang", "source").agg(*quartiles)
         .withColumnsRenamed({"lang": "_lang", "source": "_source"})
     )
+    groups = settle(groups)
+    if groups.count() <= small_groups:  # a row takes under 200 bytes, so the texts need not be shuffled
+        groups = F.broadcast(groups)
     joined = counted.join(
         groups, counted["lang"].eqNullSafe(groups["_lang"]) & counted["source"].eqNullSafe(groups["_source"]), "left"
     )

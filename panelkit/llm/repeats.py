@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from panelkit.llm.groups import in_blocks, sorted_groups, whole_groups
 from panelkit.llm.settle import settle
@@ -223,3 +224,22 @@ def without_ranges(text: str | None, ranges: list | None) -> tuple[bytes, int, i
         reach = max(reach, end)
     kept = b"".join([*kept, raw[reach:]])
     return kept, len(raw), len(raw) - len(kept), spans
+
+
+def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``, and ``n_chars`` set to what is left.
+
+    A character that a cut divides goes with the passage. Documents that are repeated throughout stay, with
+    an empty text.
+    """
+
+    @F.pandas_udf(StringType())
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([
+            text if found is None else without_ranges(text, found)[0].decode("utf-8", "ignore") for text, found in zip(texts, ranges)
+        ], dtype=object)
+
+    joined = docs.join(repeated_passages(docs, width), "doc_id", "left")
+    return joined.withColumn("text", cut.asNondeterministic()("text", "ranges")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    ).select(*docs.columns)
