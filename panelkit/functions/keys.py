@@ -17,6 +17,17 @@ SECRET_FILE_CONF = "spark.panelkit.secretFile"
 SECRET_ENV = "PANELKIT_SECRET"
 SECRET_FILE_ENV = "PANELKIT_SECRET_FILE"
 
+_sample_secret: str | None = None
+
+
+def allow_sample_secret(secret: str) -> None:
+    """Let jobs of this process run on sample data under a public key when no key of any kind is configured.
+
+    Any configured key or key file takes precedence, also an empty one, which stays an error.
+    """
+    global _sample_secret
+    _sample_secret = secret
+
 
 def _first_line(path: str) -> str:
     with open(path, encoding="utf-8") as fh:
@@ -37,6 +48,8 @@ def resolve_secret(secret: str | None = None, secret_file: str | None = None, sp
         if secret is None and secret_file is None:
             secret = os.environ.get(SECRET_ENV)
             secret_file = os.environ.get(SECRET_FILE_ENV)
+        if secret is None and secret_file is None:
+            secret = _sample_secret
     if secret is None and secret_file is not None:
         secret = _first_line(secret_file)
     if not secret:
@@ -78,25 +91,3 @@ def pseudonym(message: Column | str, secret: str) -> Column:
         raise ValueError("an HMAC key is required: pass a non-empty secret or key file")
     udf = _hmac_udf(secret.encode("utf-8"))
     return udf(F.col(message) if isinstance(message, str) else message)
-
-
-def hmac_sha256(message: Column | str, secret: str) -> Column:
-    """Native HMAC-SHA256 as 64 hex characters, built from ``sha2``; no Python stage.
-
-    Faster than :func:`pseudonym`, but the padded key becomes a literal in the plan, so only use it where
-    plans are not shown to others.
-    """
-    key = secret.encode("utf-8")
-    if not key:
-        raise ValueError("an HMAC key is required: pass a non-empty secret or key file")
-    block = 64
-    if len(key) > block:
-        import hashlib
-
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(block, b"\0")
-    ipad = bytes(b ^ 0x36 for b in key)
-    opad = bytes(b ^ 0x5C for b in key)
-    m = (F.col(message) if isinstance(message, str) else message).cast("binary")
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), m), 256))
-    return F.sha2(F.concat(F.lit(opad), inner), 256)
