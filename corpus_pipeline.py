@@ -32,8 +32,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut out long passages that the corpus repeats."""
-    return remove_repeated_passages(docs)
+    """Cut out passages that the corpus repeats, from about fifty words on."""
+    return remove_repeated_passages(docs, width=250)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
