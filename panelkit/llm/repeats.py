@@ -166,9 +166,9 @@ def repeated_passages(
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
                 raw = text.encode("utf-8")
                 yield pd.DataFrame([
-                    (doc_id, w["start"], w["anchor"], w["once"], raw[w["start"] : w["start"] + w["strings"] + width - 1])
+                    (doc_id, w["start"], w["anchor"], w["i"], w["j"], w["once"], raw[w["start"] : w["start"] + w["bytes"]])
                     for w in wanted
-                ], columns=["doc_id", "start", "anchor", "once", "raw"])
+                ], columns=["doc_id", "start", "anchor", "i", "j", "once", "raw"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def indexed(groups: list[pd.DataFrame]) -> pd.DataFrame:
@@ -184,7 +184,7 @@ def repeated_passages(
         waiting, size = [], 0
         for group in whole_groups(batches, "anchor", "i", "j"):
             waiting.append(group)
-            size += int(group["bytes"].sum())
+            size += int(group["raw"].str.len().sum())
             if size >= index_bytes:
                 yield indexed(waiting)
                 waiting, size = [], 0
@@ -202,11 +202,15 @@ def repeated_passages(
     whole = found.join(shared.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + F.lit(width - 1)).alias("end")
     )
-    wanted = shared.where("contents > 1").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("anchor", (F.col("times") == 1).alias("once"), "at.start", "at.strings")).alias("wanted")
+    members = shared.where("contents > 1").select(
+        "anchor", "at.doc_id", "at.start", (F.col("at.strings") + F.lit(width - 1)).alias("bytes"), (F.col("times") == 1).alias("once")
+    )
+    wanted = in_blocks(members, ["anchor"], "bytes", anchor_bytes).groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "i", "j", "once", "start", "bytes")).alias("wanted")
+    )
+    grouped = texts.join(wanted, "doc_id").mapInPandas(
+        fetch, "doc_id long, start long, anchor long, i int, j int, once boolean, raw binary"
     )
-    compared = texts.join(wanted, "doc_id").mapInPandas(fetch, "doc_id long, start long, anchor long, once boolean, raw binary")
-    grouped = in_blocks(settle(compared.withColumn("bytes", F.length("raw"))), ["anchor"], "bytes", anchor_bytes)
     partly = sorted_groups(grouped, "anchor", "i", "j").mapInPandas(compare, "doc_id long, begin long, end long")
     return whole.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
