@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelkit.llm.measures import count_text
 from panelkit.llm.settle import settle
@@ -41,7 +42,7 @@ FENCES = (
 )
 
 
-@F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         yield pd.DataFrame([count_text(text) for text in texts], columns=COUNTS, dtype="int64")
