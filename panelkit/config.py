@@ -127,7 +127,7 @@ REQUIRED_COLUMNS = {
     "inspections": INSPECTION_COLUMNS,
     "farm_structure": ("bbs_id", "kt_id_b", "jahr", *STRUCTURE_CATEGORIES, *STRUCTURE_MEASURES,
                        *STRUCTURE_YEARS, *STRUCTURE_FLAGS),
-    "nutrient_flows": ("kt_id_b", "jahr", "kanton", *NUTRIENT_MEASURES),
+    "nutrient_flows": ("kt_id_b", "jahr", *NUTRIENT_MEASURES),
     "milk_deliveries": ("bbs_id", "jahr", "milch_kg"),
     "land_area": ("bbs_id", "jahr", *AREA_DROPPED, *AREA_SHARES),
     "crop_areas": ("bbs_id", "jahr", "kultur", "ha"),

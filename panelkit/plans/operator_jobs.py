@@ -17,6 +17,7 @@ from panelkit.operators import columns as cols
 from panelkit.operators import combine, reshape, rows, sampling
 from panelkit.plans import panel
 from panelkit.plans.panel import FID, YR
+from panelkit.plans.workspace import shared_dir
 from panelkit.sources.tables import read_table
 
 AREA_COLUMNS = list(config.AREA_SHARES)
@@ -171,8 +172,11 @@ def pseudonymize_entity_job(spark: SparkSession, base_dir: str, secret: str | No
     return ids.withColumn("farm", panel.farm_pseudonym("agis_nummer", key))
 
 
-def encode_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Levels of the register's categorical columns with 1-based codes in code-point order."""
+def encode_categories_job(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """Levels of the register's categorical columns with 1-based codes in code-point order.
+
+    ``secret`` is accepted like everywhere in the panel; no level depends on it.
+    """
     frame = panel.structure_frame(read_table(spark, base_dir, "farm_structure"))
     return category_codes(frame, config.STRUCTURE_CATEGORY_OUTPUT)
 
@@ -197,7 +201,9 @@ def category_codes(df: DataFrame, columns, numeric: tuple[str, ...] = (), partit
     levels = df.select(F.inline(F.array(*entries))).where(F.col("level").isNotNull()).distinct()
     order = [F.col("column_name"), F.col("num").asc_nulls_last(), F.col("level")]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = levels.repartitionByRange(n, *order).withColumn("__p", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    # Written once: a second range partitioning could draw other borders.
+    ranged = levels.repartitionByRange(n, *order).withColumn("__p", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("column_name", "__p").agg(F.count(F.lit(1)).alias("__c"))
     before = Window.partitionBy("column_name").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("column_name", "__p", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__o"))
@@ -285,7 +291,7 @@ def sample_groups_job(spark: SparkSession, base_dir: str, fraction: float = conf
     return sampling.sample_groups(fs, "farm_id", fraction, seed)
 
 
-def encode_inspection_categories_job(spark: SparkSession, base_dir: str,
+def encode_inspection_categories_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                                      min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Levels of theme, type and year among prepared inspection records, after the cutoff, with codes."""
     frame = panel.inspections_frame(read_table(spark, base_dir, "inspections"), min_year)

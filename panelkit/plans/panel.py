@@ -10,7 +10,7 @@ partitioning of the inspection side through the whole chain and shuffles each so
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,30 @@ def inspections_frame(inspections: DataFrame, min_year: int) -> DataFrame:
     return filter_min_year(frame, min_year).withColumn(YR, F.col("year"))
 
 
+def sources_since(tables: Mapping[str, DataFrame], min_year: int) -> dict[str, DataFrame]:
+    """The farm-year extracts from ``min_year`` on; inspections, which carry dates instead, stay as they are.
+
+    Records before the cutoff can match no inspection, so they need not be parsed or shuffled.
+    """
+    return {
+        name: df if name == "inspections" else df.where(F.col("jahr") >= F.lit(min_year)) for name, df in tables.items()
+    }
+
+
+def enrich_known_farms(frame: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply the left joins of ``attach`` to records with a farm id and append the others beside them.
+
+    Records without an id match nothing, but all of them would meet in one task of every join. They get
+    what an unmatched record gets: null measures, and no milk.
+    """
+    known = attach(frame.where(F.col(FID).isNotNull()))
+    added = [
+        F.lit(0.0 if name == "milk" else None).cast(kind).alias(name)
+        for name, kind in known.dtypes if name not in frame.columns
+    ]
+    return known.unionByName(frame.where(F.col(FID).isNull()).select("*", *added))
+
+
 def with_pseudonyms(frame: DataFrame, secret: str, farm: bool = True) -> DataFrame:
     """Replace the raw keys by ``ID`` (and ``farm``) pseudonyms, as the first columns."""
     out = [farm_year_id(FID, YR, secret).alias("ID")]
@@ -262,11 +286,15 @@ def assemble_panel(
     are joined in the order register (with nutrients), milk, land area, crops, animals; the result has 76
     columns, and repeated keys in the register, nutrients, land area or animals multiply records.
     """
-    frame = inspections_frame(tables["inspections"], min_year)
-    register = structure_with_nutrients(tables["farm_structure"], tables["nutrient_flows"])
-    frame = frame.join(register, KEYS, "left")
-    frame = attach_milk(frame, tables["milk_deliveries"])
-    frame = attach_area(frame, tables["land_area"])
-    frame = add_crop_shares(frame, crop_hectares_frame(tables["crop_areas"]))
-    frame = attach_animals(frame, tables["animals_yearround"], tables["animals_summering"])
+    sources = sources_since(tables, min_year)
+
+    def attach_all(frame: DataFrame) -> DataFrame:
+        register = structure_with_nutrients(sources["farm_structure"], sources["nutrient_flows"])
+        frame = frame.join(register, KEYS, "left")
+        frame = attach_milk(frame, sources["milk_deliveries"])
+        frame = attach_area(frame, sources["land_area"])
+        frame = add_crop_shares(frame, crop_hectares_frame(sources["crop_areas"]))
+        return attach_animals(frame, sources["animals_yearround"], sources["animals_summering"])
+
+    frame = enrich_known_farms(inspections_frame(tables["inspections"], min_year), attach_all)
     return with_pseudonyms(frame, secret).select(*PANEL_COLUMNS)

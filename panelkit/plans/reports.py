@@ -43,16 +43,19 @@ def orphan_nutrient_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return orphans.groupBy("kt_id_b", "jahr").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def source_coverage_by_year(spark: SparkSession, base_dir: str, min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
+def source_coverage_by_year(spark: SparkSession, base_dir: str, secret: str | None = None,
+                            min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Per inspection year: records, and how many of them find a row in each source.
 
-    Each source is reduced to its distinct farm-years before the join, so no record is multiplied; all
-    five joins share the inspection side's partitioning on (farm id, year).
+    Records are counted per farm-year before the joins, so the many without a farm id are one row a year,
+    and each source is reduced to its distinct farm-years. All five joins share the partitioning on
+    (farm id, year). ``secret`` is accepted like everywhere in the panel; no count depends on it.
     """
-    frame = panel.inspections_frame(read_table(spark, base_dir, "inspections"), min_year).select(FID, YR)
+    frame = panel.inspections_frame(read_table(spark, base_dir, "inspections"), min_year)
+    frame = frame.groupBy(FID, YR).agg(F.count(F.lit(1)).alias("records"))
 
     def keys(*tables):
-        parts = [read_table(spark, base_dir, t).select(F.col("bbs_id").alias(FID), F.col("jahr").alias(YR))
+        parts = [read_table(spark, base_dir, t).where(F.col("jahr") >= F.lit(min_year)).select(F.col("bbs_id").alias(FID), F.col("jahr").alias(YR))
                  for t in tables]
         return union_sources(*parts)
 
@@ -66,8 +69,8 @@ def source_coverage_by_year(spark: SparkSession, base_dir: str, min_year: int =
     for flag, k in sources.items():
         frame = mark_membership(frame, k, [FID, YR], flag)
     return frame.groupBy(F.col(YR).alias("year")).agg(
-        F.count(F.lit(1)).alias("records"),
-        *[F.sum(F.col(flag).cast("long")).alias(flag) for flag in sources],
+        F.sum("records").alias("records"),
+        *[F.sum(F.when(F.col(flag), F.col("records")).otherwise(0)).alias(flag) for flag in sources],
     )
 
 

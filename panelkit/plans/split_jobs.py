@@ -39,12 +39,15 @@ def split_summary_job(spark: SparkSession, base_dir: str, secret: str | None = N
     """Per theme: farms and rows after dropping incomplete rows, and how they fall on each side.
 
     All themes are split in one distributed pass (strata of one sampling job), not in a loop; dropping
-    constant predictors does not change which rows remain, so it is not needed for the counts. The
+    constant predictors does not change which rows remain, so it is not needed for the counts. A theme
+    without complete rows has zeros. The
     complete rows are checkpointed once and read by both the draw and the row counts.
     """
     key = resolve_secret(secret, spark=spark)
     shared_dir(spark)
-    data = panel.assemble_panel(load_tables(spark, base_dir), key)
+    tables = load_tables(spark, base_dir)
+    data = panel.assemble_panel(tables, key)
+    themes = panel.inspections_frame(tables["inspections"], config.DEFAULT_MIN_YEAR).select("theme").dropna().distinct()
     cols = list(dict.fromkeys(["theme", "farm", *predictors]))
     rows = complete_cases(data.where(F.col("theme").isNotNull()).select(*cols)).checkpoint(eager=True)
     chosen = sample_groups(rows, "farm", fraction, seed, by=["theme"], flag="is_train")
@@ -52,7 +55,7 @@ def split_summary_job(spark: SparkSession, base_dir: str, secret: str | None = N
         F.count(F.lit(1)).alias("farms"), F.sum(F.col("is_train").cast("long")).alias("train_farms"))
     counted = rows.join(chosen, ["theme", "farm"], "inner").groupBy("theme").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("is_train").cast("long")).alias("train_rows"))
-    out = farms.join(counted, ["theme"], "inner")
+    out = themes.join(farms, ["theme"], "left").join(counted, ["theme"], "left").fillna(0)
     return out.select(
         "theme", "farms", "train_farms", (F.col("farms") - F.col("train_farms")).alias("test_farms"),
         "rows", "train_rows", (F.col("rows") - F.col("train_rows")).alias("test_rows"),

@@ -50,7 +50,8 @@ def attach_nutrients_job(spark: SparkSession, base_dir: str, secret: str | None
 def _inspection_stage(spark, base_dir, secret, min_year, attach, columns):
     key = resolve_secret(secret, spark=spark)
     t = load_tables(spark, base_dir)
-    frame = attach(panel.inspections_frame(t["inspections"], min_year), t)
+    frame = panel.inspections_frame(t["inspections"], min_year)
+    frame = panel.enrich_known_farms(frame, lambda known: attach(known, panel.sources_since(t, min_year)))
     return panel.with_pseudonyms(frame, key).select(*panel.INSPECTION_OUTPUT, *columns)
 
 
@@ -134,8 +135,9 @@ def write_panel_job(spark: SparkSession, base_dir: str, secret: str | None = Non
     """Write prepared inspection records partitioned by year, replacing earlier output; read them back."""
     key = resolve_secret(secret, spark=spark)
     target = path or job_dir(spark, "write_panel", base_dir, min_year, secret_tag(key)) + "/table"
-    write_panel(panel.prepare_inspections(read_table(spark, base_dir, "inspections"), key, min_year), target)
-    back = spark.read.parquet(target)
+    records = panel.prepare_inspections(read_table(spark, base_dir, "inspections"), key, min_year)
+    write_panel(records, target)
+    back = spark.read.schema(records.schema).parquet(target)
     return back.select(*[F.col(c) for c in panel.INSPECTION_OUTPUT])
 
 

@@ -1,13 +1,14 @@
 """Shared locations for job outputs, checkpoints and models.
 
 Everything a job writes goes below the session's ``spark.checkpoint.dir``, a folder the whole cluster
-shares. Only where the setting is absent (a local session, a test) is a fresh temporary folder taken and
-set as the checkpoint directory.
+shares. Where the setting is absent, a local session takes a fresh temporary folder and sets it as the
+checkpoint directory; on a cluster that folder would be private to one machine, so the job fails instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import hmac
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set to a new temporary folder only when unset."""
+    """The session's shared checkpoint folder; a local session without one gets a new temporary folder."""
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         base = tempfile.mkdtemp(prefix="panelkit-")
         spark.conf.set(CHECKPOINT_CONF, base)
         spark.sparkContext.setCheckpointDir(base)
@@ -39,4 +42,4 @@ def job_dir(spark: SparkSession, job: str, *params: object) -> str:
 
 def secret_tag(secret: str) -> str:
     """A one-way tag of the key for folder names, so outputs under different keys never mix."""
-    return hashlib.blake2b(b"panelkit-folder-tag", key=secret.encode("utf-8"), digest_size=8).hexdigest()
+    return hmac.new(secret.encode("utf-8"), b"panelkit-folder-tag", hashlib.blake2b).hexdigest()[:16]
