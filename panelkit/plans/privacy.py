@@ -1,66 +1,80 @@
 """Differentially private release of inspection outcomes, in place of record-level pseudonymous data.
 
-The release is a table of noisy counts per (year, theme, canton). The protected unit is the farm: each
-farm is first reduced to one contribution per cell (1 to the farm count, its share of failed inspections,
-in [0, 1], to the failure sum), so a farm changes any cell by at most 1 in each statistic without any of
-its records being dropped. A farm can reach at most ``years x themes`` cells, which bounds its influence on
-the whole release; the privacy budget ``epsilon`` is split over those cells and both statistics, and
-Laplace noise of scale ``2 * cells / epsilon`` is added to every released value. Cells are taken from the
-public domain (years, themes and cantons seen as categories), and the noise is drawn per cell inside Spark
-from a seeded generator.
+The release has one row per canton of a public list, whether or not any farm lies there: noisy numbers of farms
+and of failing farms. The protected unit is the farm. Each farm has a total weight of 1, split evenly over
+the cantons it appears in, and adds its weight to the farms and its weight times its share of failed
+inspections to the failing ones. So all records of a farm together move the whole release by at most 2, however
+many there are, and Laplace noise of scale ``2 / epsilon`` on every value gives ``epsilon``-differential
+privacy, up to the rounding of floating-point numbers.
+
+The noise comes from the operating system's random source and cannot be drawn again. Every run is a new
+release and spends its ``epsilon`` anew, so publish one and keep it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from random import SystemRandom
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit import config
-from panelkit.functions.keys import resolve_secret
 from panelkit.plans import panel
+from panelkit.plans.panel import FID, KEYS, YR
 from panelkit.plans.stage_jobs import load_tables
+from panelkit.plans.workspace import shared_dir
+
+# The Swiss cantons.
+CANTONS = tuple("AG AI AR BE BL BS FR GE GL GR JU LU NE NW OW SG SH SO SZ TG TI UR VD VS ZG ZH".split())
+OTHER = "other"
+
+
+def farm_weights(records: DataFrame, cantons: Sequence[str]) -> DataFrame:
+    """What each farm adds to each canton: (canton, weight, failing), with weights of 1 per farm in all.
+
+    ``records`` has ``_fid``, canton and result; unlisted and missing cantons count as ``other``.
+    """
+    canton = F.when(F.col("canton").isin(*cantons), F.col("canton")).otherwise(OTHER)
+    labelled = records.where(F.col(FID).isNotNull() & F.col("result").isNotNull())
+    per_farm = labelled.groupBy(FID, canton.alias("canton")).agg(
+        F.avg((F.col("result") == "Fail").cast("double")).alias("failing"))
+    weight = F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy(FID))  # a farm has one row per canton
+    return per_farm.select(FID, "canton", weight.alias("weight"), (weight * F.col("failing")).alias("failing"))
+
+
+def dp_outcome_release(records: DataFrame, epsilon: float, cantons: Sequence[str] = CANTONS) -> DataFrame:
+    """One row per canton and ``other``: canton, farms, failing, fail_rate and epsilon. Stored when made."""
+    if not epsilon > 0:
+        raise ValueError("epsilon must be positive")
+    spark, random = records.sparkSession, SystemRandom()
 
+    def noise() -> float:
+        return (random.expovariate(1.0) - random.expovariate(1.0)) * 2.0 / epsilon
 
-def laplace(scale: float, seed: int):
-    """A Laplace(0, scale) draw per row from Spark's seeded uniform generator."""
-    u = F.rand(seed) - F.lit(0.5)
-    return -F.lit(scale) * F.signum(u) * F.log(F.lit(1.0) - F.lit(2.0) * F.abs(u))
-
-
-def dp_outcome_release(data: DataFrame, epsilon: float, seed: int, max_cells_per_farm: int) -> DataFrame:
-    """Noisy farm counts and failure sums per (year, theme, canton) of a panel with farm, result, canton."""
-    if epsilon <= 0 or max_cells_per_farm < 1:
-        raise ValueError("epsilon must be positive and max_cells_per_farm at least 1")
-    cells = ["year", "theme", "canton"]
-    labelled = data.where(F.col("result").isNotNull() & F.col("farm").isNotNull())
-    per_farm = labelled.groupBy(*cells, "farm").agg(
-        F.avg((F.col("result") == F.lit("Fail")).cast("double")).alias("fail_share"))
-    exact = per_farm.groupBy(*cells).agg(F.count(F.lit(1)).alias("n"), F.sum("fail_share").alias("f"))
-    scale = 2.0 * max_cells_per_farm / epsilon
-    noisy = exact.select(
-        *cells,
-        F.greatest(F.col("n") + laplace(scale, seed), F.lit(0.0)).alias("farms"),
-        F.greatest(F.col("f") + laplace(scale, seed + 1), F.lit(0.0)).alias("failing"),
+    cells = spark.createDataFrame(
+        [(c, noise(), noise()) for c in dict.fromkeys([*cantons, OTHER])], "canton string, _farms double, _failing double")
+    exact = farm_weights(records, cantons).groupBy("canton").agg(
+        F.sum("weight").alias("weight"), F.sum("failing").alias("failing"))
+    noisy = cells.join(exact, "canton", "left").select(
+        "canton",
+        F.greatest(F.coalesce("weight", F.lit(0.0)) + F.col("_farms"), F.lit(0.0)).alias("farms"),
+        F.greatest(F.coalesce("failing", F.lit(0.0)) + F.col("_failing"), F.lit(0.0)).alias("failing"),
     )
+    shared_dir(spark)
     return noisy.withColumn(
-        "fail_rate",
-        F.when(F.col("farms") > 0, F.least(F.col("failing") / F.col("farms"), F.lit(1.0))),
-    ).withColumn("epsilon", F.lit(float(epsilon)))
+        "fail_rate", F.when(F.col("farms") > 0, F.least(F.col("failing") / F.col("farms"), F.lit(1.0)))
+    ).withColumn("epsilon", F.lit(float(epsilon))).checkpoint()
 
 
 def anonymize_panel_dp_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                            min_year: int = config.DEFAULT_MIN_YEAR, epsilon: float = 1.0,
-                           seed: int = config.DEFAULT_SEED, max_cells_per_farm: int | None = None) -> DataFrame:
-    """The panel's inspection outcomes released as differentially private counts per year, theme and canton.
+                           cantons: Sequence[str] = CANTONS) -> DataFrame:
+    """The panel's inspection outcomes as differentially private numbers of farms per canton.
 
-    ``max_cells_per_farm`` defaults to the number of years from ``min_year`` to the last year of the
-    extracts times the number of themes, both read from the categories present.
+    ``secret`` is accepted like everywhere in the panel; no pseudonym enters the release.
     """
-    key = resolve_secret(secret, spark=spark)
-    data = panel.assemble_panel(load_tables(spark, base_dir), key, min_year).select("farm", "year", "theme",
-                                                                                    "canton", "result")
-    if max_cells_per_farm is None:
-        bounds = data.agg(F.max("year").alias("y"), F.count_distinct("theme").alias("t")).first()
-        years = max(1, (bounds["y"] or min_year) - min_year + 1)
-        max_cells_per_farm = years * max(1, bounds["t"] or 1)
-    return dp_outcome_release(data, epsilon, seed, max_cells_per_farm)
+    tables = panel.sources_since(load_tables(spark, base_dir), min_year)
+    records = panel.inspections_frame(tables["inspections"], min_year).where(F.col(FID).isNotNull())
+    register = panel.structure_frame(tables["farm_structure"]).select(FID, YR, "canton")
+    return dp_outcome_release(records.select(FID, YR, "result").join(register, KEYS, "left"), epsilon, cantons)

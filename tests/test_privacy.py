@@ -1,29 +1,37 @@
-"""The differentially private release: farm-level bounding, noise scale and no identifiers."""
+"""The differentially private release. All rows are made up for the tests."""
 
 import statistics
 
-from pyspark.sql import functions as F
+import pytest
 
-from conftest import TEST_KEY, data_dir
-from panelkit.plans.privacy import anonymize_panel_dp_job, dp_outcome_release
+from conftest import data_dir
+from panelkit.plans.privacy import CANTONS, anonymize_panel_dp_job, dp_outcome_release, farm_weights
 
+SCHEMA = "_fid long, canton string, result string"
 
-def test_release_has_no_identifiers_and_is_close_for_large_epsilon(spark):
-    out = anonymize_panel_dp_job(spark, data_dir("0.01"), TEST_KEY, epsilon=1e6)
-    assert set(out.columns) == {"year", "theme", "canton", "farms", "failing", "fail_rate", "epsilon"}
-    rows = out.collect()
-    assert rows and all(r.farms >= 0 and (r.fail_rate is None or 0 <= r.fail_rate <= 1) for r in rows)
 
+def test_a_farm_weighs_one_in_all(spark):
+    rows = [(1, "BE", "Fail")] * 50 + [(1, "ZH", "Pass"), (1, None, "Fail"), (2, "BE", "Pass"), (None, "BE", "Fail")]
+    out = farm_weights(spark.createDataFrame(rows, SCHEMA), CANTONS).collect()
+    assert sum(r.weight for r in out if r._fid == 1) == pytest.approx(1)
+    assert all(0 <= r.failing <= r.weight for r in out) and {r._fid for r in out} == {1, 2}
 
-def test_farm_counts_once_per_cell_and_noise_scale(spark):
-    # Made-up panel: farm a has 5 records in one cell (3 failing), farm b one passing record.
-    rows = [("a", 2020, "T", "BE", "Fail")] * 3 + [("a", 2020, "T", "BE", "Pass")] * 2 + [("b", 2020, "T", "BE", "Pass")]
-    df = spark.createDataFrame(rows, "farm string, year int, theme string, canton string, result string")
-    exact = dp_outcome_release(df, 1e9, seed=1, max_cells_per_farm=1).first()
-    assert abs(exact.farms - 2) < 1e-6 and abs(exact.failing - 0.6) < 1e-6
-    many = spark.range(4000).select((F.col("id") % 2000).cast("string").alias("farm"), F.lit(2020).alias("year"),
-                                    (F.col("id") % 2000).cast("string").alias("theme"), F.lit("BE").alias("canton"),
-                                    F.lit("Pass").alias("result"))
-    noisy = [r.farms - 1 for r in dp_outcome_release(many, 1.0, seed=3, max_cells_per_farm=1).collect()]
-    spread = statistics.mean(abs(x) for x in noisy if x > -1)
-    assert 1.0 < spread < 4.0
+
+def test_error_is_small_and_noise_is_new_each_time(spark):
+    rows = [(i, "BE" if i % 2 else "ZH", "Fail" if i % 4 == 1 else "Pass") for i in range(2000)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    first, second = ({r.canton: r for r in dp_outcome_release(records, 1.0).collect()} for _ in range(2))
+    assert set(first) == {*CANTONS, "other"} and first["BE"].farms != second["BE"].farms
+    # Laplace noise of scale 2 exceeds 60 with a probability of e^-30.
+    assert abs(first["BE"].farms - 1000) < 60 and abs(first["BE"].failing - 500) < 60
+
+
+def test_release_is_stable_once_made(spark):
+    release = anonymize_panel_dp_job(spark, data_dir("0.01"))
+    assert sorted(release.collect()) == sorted(release.collect())
+    assert statistics.median(r.farms for r in release.collect()) > 0
+
+
+def test_budget_must_be_positive(spark):
+    with pytest.raises(ValueError):
+        dp_outcome_release(spark.createDataFrame([], SCHEMA), 0.0)
