@@ -31,4 +31,6 @@ def test_panel_plan_has_no_cartesian_and_no_row_udf(spark):
     p = plan(stage_jobs.assemble_panel_job(spark, data_dir("0.01"), TEST_KEY))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "BatchEvalPython" not in p
-    assert p.count("ArrowEvalPython") == 1
+    # Records with and without a farm id take separate branches; each record is hashed in one stage.
+    known, unknown = p.split("\n   +- ", 1)
+    assert known.count("ArrowEvalPython") == unknown.count("ArrowEvalPython") == 1
