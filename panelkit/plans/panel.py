@@ -277,14 +277,11 @@ PANEL_COLUMNS = (
 )
 
 
-def assemble_panel(
-    tables: Mapping[str, DataFrame], secret: str, min_year: int = config.DEFAULT_MIN_YEAR
-) -> DataFrame:
-    """The complete panel: inspection records with register, nutrient, milk, area, crop and animal data.
+def panel_frame(tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
+    """The panel with raw keys (``_fid``, ``_yr``) in place of pseudonyms, for results that show neither.
 
-    ``tables`` maps the eight extract names to DataFrames (``milk_deliveries`` with ``_ordinal``). Sources
-    are joined in the order register (with nutrients), milk, land area, crops, animals; the result has 76
-    columns, and repeated keys in the register, nutrients, land area or animals multiply records.
+    Sources are joined in the order register (with nutrients), milk, land area, crops, animals; repeated
+    keys in the register, nutrients, land area or animals multiply records.
     """
     sources = sources_since(tables, min_year)
 
@@ -296,5 +293,15 @@ def assemble_panel(
         frame = add_crop_shares(frame, crop_hectares_frame(sources["crop_areas"]))
         return attach_animals(frame, sources["animals_yearround"], sources["animals_summering"])
 
-    frame = enrich_known_farms(inspections_frame(tables["inspections"], min_year), attach_all)
-    return with_pseudonyms(frame, secret).select(*PANEL_COLUMNS)
+    return enrich_known_farms(inspections_frame(tables["inspections"], min_year), attach_all)
+
+
+def assemble_panel(
+    tables: Mapping[str, DataFrame], secret: str, min_year: int = config.DEFAULT_MIN_YEAR
+) -> DataFrame:
+    """The complete panel: inspection records with register, nutrient, milk, area, crop and animal data.
+
+    ``tables`` maps the eight extract names to DataFrames (``milk_deliveries`` with ``_ordinal``); the
+    result has 76 columns.
+    """
+    return with_pseudonyms(panel_frame(tables, min_year), secret).select(*PANEL_COLUMNS)

@@ -74,6 +74,63 @@ def source_coverage_by_year(spark: SparkSession, base_dir: str, secret: str | No
     )
 
 
+def panel_quality_summary(spark: SparkSession, base_dir: str, min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
+    """Per extract: rows read, and how many of them reach the panel, lack a usable key or date, or go unused.
+
+    Every extract has a row, also an empty one. A row counts in the first column that applies: bad date,
+    bad key, joined, unused. Only a farm-year's first milk record can join. Extracts are counted per key
+    before the joins, so a key that many rows share is one row there.
+    """
+    date = clean.parse_date(clean.clean_text("kontrolldatum"))
+    rows = F.count(F.lit(1))
+    inspections = read_table(spark, base_dir, "inspections")
+    records = inspections.select(
+        F.lit("inspections").alias("extract"), F.lit(1).alias("rows"),
+        F.when(date.isNull(), "bad_date").when(F.col("agis_nummer").isNull(), "bad_key")
+        .when(F.year(date) >= min_year, "joined").alias("outcome"),
+    ).groupBy("extract", "outcome").agg(F.sum("rows").alias("rows"))
+
+    inspected = (
+        panel.inspections_frame(inspections, min_year).select(FID, YR).where(F.col(FID).isNotNull()).distinct()
+        .withColumn("inspected", F.lit(True))
+    )
+    by_farm = [name for name in config.TABLES if name not in ("inspections", "nutrient_flows")]
+    farm_years = union_sources(*[
+        read_table(spark, base_dir, name).select(F.lit(name).alias("extract"), F.col("bbs_id").alias(FID), F.col("jahr").alias(YR))
+        for name in by_farm
+    ]).groupBy("extract", FID, YR).agg(rows.alias("rows")).join(inspected, [FID, YR], "left")
+    joining = F.when(F.col("extract") == "milk_deliveries", F.lit(1)).otherwise(F.col("rows"))
+    farm_years = farm_years.withColumn("joining", F.when(F.col("inspected"), joining).otherwise(0)).select(
+        "extract", F.inline(F.array(
+            F.struct(F.when(F.col(FID).isNull() | F.col(YR).isNull(), "bad_key").alias("outcome"),
+                     (F.col("rows") - F.col("joining")).alias("rows")),
+            F.struct(F.lit("joined").alias("outcome"), F.col("joining").cast("long").alias("rows")),
+        )))
+
+    cantonal = [F.trim("kt_id_b").alias("kt"), F.col("jahr").alias(YR)]
+    register = (
+        read_table(spark, base_dir, "farm_structure").select(*cantonal, F.col("bbs_id").alias(FID)).distinct()
+        .join(inspected, [FID, YR], "left")
+        .groupBy("kt", YR).agg(F.max(F.coalesce("inspected", F.lit(False))).alias("inspected"))
+    )
+    nutrients = read_table(spark, base_dir, "nutrient_flows").select(*cantonal).groupBy("kt", YR).agg(rows.alias("rows"))
+    nutrients = nutrients.join(register, ["kt", YR], "left").select(
+        F.lit("nutrient_flows").alias("extract"),
+        F.when(F.col("inspected").isNull(), "bad_key").when(F.col("inspected"), "joined").alias("outcome"), "rows",
+    )
+
+    def total(outcome: str):
+        return F.sum(F.when(F.col("outcome") == outcome, F.col("rows")))
+
+    counts = union_sources(records, farm_years, nutrients).groupBy("extract").agg(
+        F.sum("rows").alias("rows_read"), total("joined").alias("rows_joined"), total("bad_key").alias("rows_bad_key"),
+        total("bad_date").alias("rows_bad_date"),
+        F.sum(F.when(F.col("outcome").isNull(), F.col("rows"))).alias("rows_unused"),
+    )
+    extracts = spark.createDataFrame([(name,) for name in config.TABLES], "extract string")
+    return extracts.join(counts, "extract", "left").fillna(0)
+
+
 QUARANTINE_REASONS = ("bad_date", "no_farm_id", "bad_result")
 
 
