@@ -3,7 +3,7 @@
 Each job reads an extract as a file stream, runs until every available file is processed
 (``availableNow``) and returns the resulting table. Output and checkpoints live below the session's shared
 checkpoint folder, named by the job's inputs, so running the job again resumes from its checkpoint
-without losing or repeating rows.
+without losing or repeating rows. If an input file was replaced since, everything is read again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from panelkit.plans import panel
 from panelkit.plans.panel import FID, YR
 from panelkit.plans.workspace import job_dir, secret_tag
 from panelkit.sources.tables import table_path
+from panelkit.streaming.inputs import generation_dir, list_files
 from panelkit.streaming.upsert import read_upsert_table, upsert_batch
 
 
@@ -28,10 +29,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
                  file_order: bool = False) -> DataFrame:
     """Read extract ``name`` as a stream of its Parquet files (a folder of files or one file)."""
     path = table_path(base_dir, name)
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + posixpath.basename(path))
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    single = not list_files(spark, path).where(F.col("path").endswith("/" + posixpath.basename(path))).isEmpty()
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if single:
         df = reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     else:
@@ -58,15 +57,16 @@ def stream_inspections(spark: SparkSession, base_dir: str, secret: str | None =
     """
     key = resolve_secret(secret, spark=spark)
     root = output or job_dir(spark, "stream_inspections", base_dir, min_year, secret_tag(key))
+    root = generation_dir(spark, table_path(base_dir, "inspections"), root)
     prepared = panel.prepare_inspections(stream_table(spark, base_dir, "inspections"), key, min_year)
     _run(prepared.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
     return spark.read.parquet(f"{root}/table").select(*panel.INSPECTION_OUTPUT)
 
 
-def _upsert_stream(spark, updates: DataFrame, finish, root: str, key: str = "ID") -> None:
+def _upsert_stream(updates: DataFrame, finish, root: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(finish(batch), batch_id, f"{root}/table", [key])
+        upsert_batch(finish(batch), batch_id, f"{root}/table")
 
     _run(updates.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", f"{root}/checkpoint"))
@@ -81,6 +81,7 @@ def stream_milk_first(spark: SparkSession, base_dir: str, secret: str | None = N
     """
     key = resolve_secret(secret, spark=spark)
     root = output or job_dir(spark, "stream_milk_first", base_dir, secret_tag(key))
+    root = generation_dir(spark, table_path(base_dir, "milk_deliveries"), root)
     milk = stream_table(spark, base_dir, "milk_deliveries", file_order=True)
     first = milk.groupBy("bbs_id", "jahr").agg(F.min_by(F.col("milch_kg"), F.col(ORDINAL)).alias("milch_kg"))
 
@@ -88,7 +89,7 @@ def stream_milk_first(spark: SparkSession, base_dir: str, secret: str | None = N
         return batch.select(panel.farm_year_id("bbs_id", "jahr", key).alias("ID"), F.col("bbs_id").alias("farm_id"),
                             F.col("jahr").alias("year"), parse_numeric("milch_kg").alias("milk"))
 
-    _upsert_stream(spark, first, finish, root)
+    _upsert_stream(first, finish, root)
     return read_upsert_table(spark, f"{root}/table")
 
 
@@ -101,6 +102,7 @@ def stream_crop_hectares(spark: SparkSession, base_dir: str, secret: str | None
     """
     key = resolve_secret(secret, spark=spark)
     root = output or job_dir(spark, "stream_crop_hectares", base_dir, secret_tag(key))
+    root = generation_dir(spark, table_path(base_dir, "crop_areas"), root)
     groups = config.CROP_GROUPS
     crops = stream_table(spark, base_dir, "crop_areas").select(
         F.col("bbs_id").alias(FID), F.col("jahr").alias(YR),
@@ -121,5 +123,5 @@ def stream_crop_hectares(spark: SparkSession, base_dir: str, secret: str | None
         return batch.select(panel.farm_year_id(FID, YR, key).alias("ID"), F.col(FID).alias("farm_id"),
                             F.col(YR).alias("year"), *cells)
 
-    _upsert_stream(spark, running, finish, root)
+    _upsert_stream(running, finish, root)
     return read_upsert_table(spark, f"{root}/table")

@@ -1,56 +1,24 @@
 """A keyed table maintained from a stream by upsert, on plain Parquet.
 
-Each micro-batch writes a complete new version of the table (``<table>/version=<batch>``): the rows of the
-previous version whose key the batch does not touch, plus the batch's rows. A version is only used once
-its number is recorded in ``<table>/_commits``. Replaying a batch after a failure rewrites the same
-version from the same predecessor, so restarts never change or double the result.
+Each micro-batch writes only its own rows, to ``<table>/batch=<number>``, and a reader takes every key's row of
+the latest batch. Replaying a batch after a failure replaces its folder, so restarts never change or double
+the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-COMMITS = "_commits"
-
-
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/{COMMITS}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed version number (below ``before`` if given), or None."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < F.lit(before))
-    row = commits.agg(F.max("version")).first()
-    return row[0]
 
 
-def read_upsert_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current contents of the table, or None before the first commit."""
-    v = latest_version(spark, table)
-    return None if v is None else spark.read.parquet(f"{table}/version={v}")
+def read_upsert_table(spark: SparkSession, table: str, key: str = "ID") -> DataFrame:
+    """The current rows of the table, one per key."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (key, "batch")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(key, "_latest.*")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, key: Sequence[str]) -> None:
-    """Merge ``batch`` (one row per key) into ``table`` as version ``batch_id``."""
-    spark = batch.sparkSession
-    base = latest_version(spark, table, before=batch_id)
-    merged = batch
-    if base is not None:
-        old = spark.read.parquet(f"{table}/version={base}")
-        merged = old.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-    schema = T.StructType([T.StructField("version", T.LongType())])
-    spark.createDataFrame([(int(batch_id),)], schema).write.mode("append").parquet(f"{table}/{COMMITS}")
+def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Add ``batch`` (one row per key) to ``table``, where it replaces earlier rows of its keys."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

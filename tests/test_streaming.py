@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 from conftest import TEST_KEY, data_dir
 from panelkit.plans import stage_jobs
 from panelkit.streaming import jobs
+from panelkit.streaming.upsert import read_upsert_table, upsert_batch
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def split_extract(src, dst_dir, name, parts):
@@ -46,3 +47,27 @@ def test_stream_inspections_restart_keeps_rows_once(spark, tmp_path):
     first = rows(jobs.stream_inspections(spark, base, TEST_KEY, output=out))
     again = rows(jobs.stream_inspections(spark, base, TEST_KEY, output=out))
     assert first == again == rows(stage_jobs.prepare_inspections_job(spark, base, TEST_KEY))
+
+
+def test_streams_read_replaced_files_again(spark, tmp_path):
+    base, out = str(tmp_path / "data"), str(tmp_path / "out")
+    split_extract(data_dir("0.001"), tmp_path / "data", "inspections", 2)
+    split_extract(data_dir("0.001"), tmp_path / "data", "milk_deliveries", 2)
+    for job, batch, name in (
+        (jobs.stream_inspections, stage_jobs.prepare_inspections_job, "inspections"),
+        (jobs.stream_milk_first, stage_jobs.milk_by_farm_year_job, "milk_deliveries"),
+    ):
+        before = rows(job(spark, base, TEST_KEY, output=f"{out}/{name}"))
+        part = tmp_path / "data" / f"{name}.parquet" / "part-0.parquet"
+        pq.write_table(pq.read_table(part).slice(0, 20), part)
+        after = rows(job(spark, base, TEST_KEY, output=f"{out}/{name}"))
+        assert after == rows(batch(spark, base, TEST_KEY)) != before
+
+
+def test_upsert_writes_only_the_batch_and_replays_safely(spark, tmp_path):
+    table = str(tmp_path / "table")
+    batches = [[("a", 1), ("b", 1)], [("b", None), ("c", 2)], [("b", None), ("c", 3)]]
+    for number, batch in zip((0, 1, 1), batches):
+        upsert_batch(spark.createDataFrame(batch, "ID string, v int"), number, table)
+    assert spark.read.parquet(table).count() == 4
+    assert {tuple(r) for r in read_upsert_table(spark, table).collect()} == {("a", 1), ("b", None), ("c", 3)}
