@@ -74,6 +74,21 @@ class GroupSplit:
     kept_columns: list[str]
 
 
+def split_groups(rows: DataFrame, group: str, fraction: float, seed: int) -> GroupSplit:
+    """Drop the columns of ``rows`` with fewer than two distinct values (never ``group``) and draw
+    floor(fraction * groups) groups for training."""
+    informative = set(informative_columns(rows, [c for c in rows.columns if c != group]))
+    kept = [c for c in rows.columns if c == group or c in informative]
+    rows = rows.select(*[F.col(f"`{c}`") for c in kept])
+    original = rows.join(sample_groups(rows, group, fraction, seed, flag="is_train"), [group], "inner")
+    return GroupSplit(
+        original=original,
+        train=original.where(F.col("is_train")),
+        test=original.where(~F.col("is_train")),
+        kept_columns=kept,
+    )
+
+
 def group_split(
     df: DataFrame,
     theme: str,
@@ -82,32 +97,12 @@ def group_split(
     seed: int,
     group: str = "farm",
     theme_column: str = "theme",
-    groups: Sequence[str] = (),
-    materialize: bool = False,
 ) -> GroupSplit:
     """Split one theme's complete rows into train and test by group.
 
-    Steps, in order: keep rows of ``theme``; keep the group, the predictors and any extra ``groups``
-    columns; drop rows with a null or NaN; drop predictors with fewer than two distinct values (the group
-    column is never dropped); draw floor(fraction * groups) groups for training.
-
-    With ``materialize`` the complete rows are written once with ``checkpoint()`` (to the session's
-    checkpoint folder), so the column statistics, the draw and later model fits read them instead of
-    recomputing the input.
+    Keeps the rows of ``theme`` that have a value in the group and all predictors, then goes on as
+    :func:`split_groups`, which reads them several times.
     """
-    cols = list(dict.fromkeys([group, *predictors, *groups]))
+    cols = list(dict.fromkeys([group, *predictors]))
     rows = df.where(F.col(theme_column) == F.lit(theme)).select(*[F.col(f"`{c}`") for c in cols])
-    rows = complete_cases(rows)
-    if materialize:
-        rows = rows.checkpoint(eager=True)
-    informative = set(informative_columns(rows, [c for c in cols if c != group]))
-    kept = [c for c in cols if c == group or c in informative]
-    rows = rows.select(*[F.col(f"`{c}`") for c in kept])
-    chosen = sample_groups(rows, group, fraction, seed, flag="is_train")
-    original = rows.join(chosen, [group], "inner")
-    return GroupSplit(
-        original=original,
-        train=original.where(F.col("is_train")),
-        test=original.where(~F.col("is_train")),
-        kept_columns=kept,
-    )
+    return split_groups(complete_cases(rows), group, fraction, seed)

@@ -277,8 +277,11 @@ PANEL_COLUMNS = (
 )
 
 
-def panel_frame(tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
-    """The panel with raw keys (``_fid``, ``_yr``) in place of pseudonyms, for results that show neither.
+def panel_frame(
+    tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_MIN_YEAR, known_farms: bool = False
+) -> DataFrame:
+    """The panel with raw keys (``_fid``, ``_yr``) in place of pseudonyms, for results that show neither;
+    with ``known_farms`` only its records that have a farm id.
 
     Sources are joined in the order register (with nutrients), milk, land area, crops, animals; repeated
     keys in the register, nutrients, land area or animals multiply records.
@@ -293,7 +296,8 @@ def panel_frame(tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_
         frame = add_crop_shares(frame, crop_hectares_frame(sources["crop_areas"]))
         return attach_animals(frame, sources["animals_yearround"], sources["animals_summering"])
 
-    return enrich_known_farms(inspections_frame(tables["inspections"], min_year), attach_all)
+    frame = inspections_frame(tables["inspections"], min_year)
+    return attach_all(frame.where(F.col(FID).isNotNull())) if known_farms else enrich_known_farms(frame, attach_all)
 
 
 def assemble_panel(

@@ -10,20 +10,33 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.functions.keys import resolve_secret
 from panelkit.operators.rows import complete_cases
-from panelkit.operators.sampling import GroupSplit, group_split, sample_groups
+from panelkit.operators.sampling import GroupSplit, sample_groups, split_groups
 from panelkit.plans import panel
 from panelkit.plans.stage_jobs import load_tables
 from panelkit.plans.workspace import job_dir, secret_tag, shared_dir
 
 
+def complete_rows(frame: DataFrame, columns: Sequence[str], secret: str) -> DataFrame:
+    """``columns`` of those panel rows that miss none of them, from a frame with raw keys.
+
+    Rows are judged by the raw farm id, so that only the complete ones are hashed, once.
+    """
+    columns = list(dict.fromkeys(columns))
+    rows = complete_cases(frame, [panel.FID, *[c for c in columns if c in frame.columns]])
+    return panel.with_pseudonyms(rows, secret).select(*columns)
+
+
 def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, theme: str = config.DEFAULT_THEME,
                 predictors: Sequence[str] = config.DEFAULT_PREDICTORS, fraction: float = config.DEFAULT_FRACTION,
                 seed: int = config.DEFAULT_SEED) -> GroupSplit:
-    """The group split of one theme of the assembled panel (farm, kept predictors, ``is_train``)."""
+    """The group split of one theme of the assembled panel (farm, kept predictors, ``is_train``).
+
+    The complete rows are checkpointed once; column statistics, the draw and later model fits read them.
+    """
     key = resolve_secret(secret, spark=spark)
     shared_dir(spark)
-    data = panel.assemble_panel(load_tables(spark, base_dir), key)
-    return group_split(data, theme, predictors, fraction, seed, materialize=True)
+    frame = panel.panel_frame(load_tables(spark, base_dir), known_farms=True).where(F.col("theme") == F.lit(theme))
+    return split_groups(complete_rows(frame, ["farm", *predictors], key).checkpoint(), "farm", fraction, seed)
 
 
 def group_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,
@@ -40,16 +53,14 @@ def split_summary_job(spark: SparkSession, base_dir: str, secret: str | None = N
 
     All themes are split in one distributed pass (strata of one sampling job), not in a loop; dropping
     constant predictors does not change which rows remain, so it is not needed for the counts. A theme
-    without complete rows has zeros. The
-    complete rows are checkpointed once and read by both the draw and the row counts.
+    without complete rows has zeros. The complete rows are checkpointed once and read by both the draw and
+    the row counts.
     """
     key = resolve_secret(secret, spark=spark)
     shared_dir(spark)
     tables = load_tables(spark, base_dir)
-    data = panel.assemble_panel(tables, key)
     themes = panel.inspections_frame(tables["inspections"], config.DEFAULT_MIN_YEAR).select("theme").dropna().distinct()
-    cols = list(dict.fromkeys(["theme", "farm", *predictors]))
-    rows = complete_cases(data.where(F.col("theme").isNotNull()).select(*cols)).checkpoint(eager=True)
+    rows = complete_rows(panel.panel_frame(tables, known_farms=True), ["theme", "farm", *predictors], key).checkpoint()
     chosen = sample_groups(rows, "farm", fraction, seed, by=["theme"], flag="is_train")
     farms = chosen.groupBy("theme").agg(
         F.count(F.lit(1)).alias("farms"), F.sum(F.col("is_train").cast("long")).alias("train_farms"))

@@ -6,6 +6,8 @@ The key for pseudonyms comes from ``secret`` or, when that is omitted, from the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from panelkit.plans import panel
 from panelkit.plans.panel import FID, YR
 from panelkit.plans.operator_jobs import PIVOT_SUM_SQL, PREPARED_INSPECTIONS_SQL
 from panelkit.plans.workspace import job_dir, secret_tag
+from panelkit.sources.extracts import read_extracts
 from panelkit.sources.tables import read_table, write_panel
 
 
@@ -141,6 +144,22 @@ def write_panel_job(spark: SparkSession, base_dir: str, secret: str | None = Non
     return back.select(*[F.col(c) for c in panel.INSPECTION_OUTPUT])
 
 
+def save_panel_job(spark: SparkSession, base_dir: str, secret: str | None = None,
+                   min_year: int = config.DEFAULT_MIN_YEAR, path: str | None = None) -> DataFrame:
+    """Write the complete panel partitioned by year, replacing earlier output; read it back."""
+    key = resolve_secret(secret, spark=spark)
+    target = path or job_dir(spark, "save_panel", base_dir, min_year, secret_tag(key)) + "/table"
+    data = panel.assemble_panel(load_tables(spark, base_dir), key, min_year)
+    write_panel(data, target)
+    return spark.read.schema(data.schema).parquet(target).select(*panel.PANEL_COLUMNS)
+
+
+def panel_from_extracts(spark: SparkSession, paths: Mapping[str, str], secret: str | None = None,
+                        min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
+    """The complete panel from the original delimited extracts, each at its path in ``paths``."""
+    return panel.assemble_panel(read_extracts(spark, paths), resolve_secret(secret, spark=spark), min_year)
+
+
 # ---- equivalent SQL (DuckDB) ------------------------------------------------------------------------------
 # These queries call a SQL function pseudonym(text) (the keyed hash) and read milk_deliveries with its
 # file_row_number, so they need a connection that provides both.

@@ -1,6 +1,10 @@
 """Readers for the raw extracts and the panel sink."""
 
 from panelkit.sources.delimited import detect_delimiter, scan_autodelim, scan_csv, scan_delimited
+from panelkit.sources.extracts import fold_header, read_extract, read_extracts
 from panelkit.sources.tables import read_table, write_panel
 
-__all__ = ["detect_delimiter", "scan_autodelim", "scan_csv", "scan_delimited", "read_table", "write_panel"]
+__all__ = [
+    "detect_delimiter", "fold_header", "read_extract", "read_extracts", "read_table", "scan_autodelim", "scan_csv",
+    "scan_delimited", "write_panel",
+]

@@ -4,7 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from conftest import TEST_KEY, data_dir
-from panelkit.plans import operator_jobs, stage_jobs
+from panelkit.plans import operator_jobs, panel, split_jobs, stage_jobs
 
 
 def plan(df):
@@ -34,3 +34,9 @@ def test_panel_plan_has_no_cartesian_and_no_row_udf(spark):
     # Records with and without a farm id take separate branches; each record is hashed in one stage.
     known, unknown = p.split("\n   +- ", 1)
     assert known.count("ArrowEvalPython") == unknown.count("ArrowEvalPython") == 1
+
+
+def test_split_rows_are_hashed_once(spark):
+    frame = panel.panel_frame(stage_jobs.load_tables(spark, data_dir("0.01")), known_farms=True)
+    p = plan(split_jobs.complete_rows(frame.where("theme = 'Tierschutz'"), ["farm", "result", "milk"], TEST_KEY))
+    assert p.count("ArrowEvalPython") == 1
