@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, base_dir) and returns a DataFrame. ``run`` writes it as Parquet in the cluster's
+Each stage takes (spark, docs, base_dir) and returns a DataFrame; all but the last keep the columns of ``docs``,
+whatever their names. An empty table passes through as one. ``run`` writes the result as Parquet in the cluster's
 shared folder and hands the reread table to the next stage, so a failure costs one stage at most.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.mixing import mix_sources, mixed_documents
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.packing import pack_documents
-from panelkit.llm.quality_rules import apply_quality_rules
+from panelkit.llm.quality_rules import COUNTS, apply_quality_rules
 from panelkit.llm.repeats import remove_repeated_passages
 from panelkit.llm.tokens import tokenizer_file
 from panelkit.plans.workspace import shared_dir
@@ -22,13 +23,16 @@ from panelkit.plans.workspace import shared_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return apply_quality_rules(docs).where("kept").select(*docs.columns)
+    own = {c: f"_own_{c}" for c in (*COUNTS, "base_failed", "kept") if c in docs.columns}
+    judged = apply_quality_rules(docs.withColumnsRenamed(own))
+    return judged.where("kept").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each class of near duplicates. Rows that repeat under one id are one document;
+    rows without an id cannot be told apart and leave the corpus."""
+    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

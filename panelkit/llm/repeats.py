@@ -234,7 +234,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and ``n_chars`` set to what is left.
 
     A character that a cut divides goes with the passage. Documents that are repeated throughout stay, with
-    an empty text.
+    an empty text; so do rows that repeat under one id. Null texts and rows without an id stay as they are.
     """
 
     @F.pandas_udf(StringType())
@@ -243,7 +243,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
             text if found is None else without_ranges(text, found)[0].decode("utf-8", "ignore") for text, found in zip(texts, ranges)
         ], dtype=object)
 
-    joined = docs.join(repeated_passages(docs, width), "doc_id", "left")
-    return joined.withColumn("text", cut.asNondeterministic()("text", "ranges")).withColumn(
+    joined = docs.join(repeated_passages(docs, width).withColumnRenamed("ranges", "_ranges"), "doc_id", "left")
+    return joined.withColumn("text", cut.asNondeterministic()("text", "_ranges")).withColumn(
         "n_chars", F.length("text").cast("long")
     ).select(*docs.columns)
