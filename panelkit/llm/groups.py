@@ -24,8 +24,13 @@ def in_blocks(members: DataFrame, keys: list[str], weight: str, most: int) -> Da
 
 
 def sorted_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` and sorted by them, so that each group lies together in one partition."""
-    return df.repartition(*keys).sortWithinPartitions(*keys)
+    """``df`` dealt by ``keys`` and sorted by them, so that each group lies together in one partition.
+
+    The number of partitions is fixed: adaptive execution would merge them by their bytes, but the work on a
+    group grows with its pairs.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], *keys: str) -> Iterator[pd.DataFrame]:
