@@ -70,6 +70,10 @@ class WordTokenizer:
     def encode_whole(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def token_ends(self, text: str | None) -> list[int]:
+        """Where in the text, in code points, each of its tokens ends."""
+        return [end for _, end in self.tokenizer.encode(text or "", add_special_tokens=False).offsets]
+
     def encode(self, text: str | None) -> bytes:
         """A null text counts as empty and has no ids."""
         if not text:

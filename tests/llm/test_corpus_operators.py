@@ -12,7 +12,7 @@ from panelkit.llm import measures, word_codes
 from panelkit.llm.mixing import mix_sources, mixed_documents, share_targets
 from panelkit.llm.near_duplicates import near_duplicates, word_grams
 from panelkit.llm.neighbours import nearest_neighbours
-from panelkit.llm.packing import pack_documents
+from panelkit.llm.packing import Limits, pack_documents
 from panelkit.llm.page_layouts import labelled_pages
 from panelkit.llm.page_text import default_model, extract_pages, is_content
 from panelkit.llm.page_tree import PageTree, clues
@@ -131,6 +131,32 @@ def test_packing_places_every_token_once(docs, empty):
     assert pack_documents(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_packing_counts_only_tokens_that_bear_loss(spark):
+    """Made-up prompts and answers: the prompts bear no loss, so sequences fill up although loss is scarce."""
+    rng, rows = random.Random(9), []
+    for i in range(80):
+        turns = [prose(rng, rng.choice([3, 40, 400])) + "\n" if k % 2 == 0 else prose(rng, rng.randint(1, 60)) + "\n" for k in range(4)]
+        edges = np.cumsum([0, *map(len, turns)]).tolist()
+        rows.append((i, "".join(turns), [(edges[3], edges[4]), (edges[1], edges[2]), (edges[1] + 1, edges[2])]))
+    rows += [(80, prose(rng, 300), None), (81, prose(rng, 300), []), (82, None, []), (83, "", None)]
+    chats = spark.createDataFrame(rows, "doc_id long, text string, trained array<struct<begin: long, end: long>>").coalesce(1)
+    path, limits = tokenizer_file("word_bpe_49k.json"), Limits(tokens=512, loss_tokens=200)
+    tokenizer, bears = WordTokenizer(path), {}
+    for i, text, ranges in rows:
+        ends = [e for _, e in tokenizer.tokenizer.encode(text or "", add_special_tokens=False).offsets]
+        mask = [ranges is None or any(a < e <= b for a, b in ranges) for e in ends]
+        bears[i] = np.array(mask + (mask[-1:] or [ranges is None]))
+    sequences, seen = {}, {i: np.zeros(len(mask), int) for i, mask in bears.items()}
+    for r in pack_documents(chats, path, limits=limits, pool=32, loss="trained").collect():
+        seen[r.doc_id][r.start : r.start + r.length] += 1
+        tokens, loss = sequences.get(r.sequence_id, (0, 0))
+        sequences[r.sequence_id] = tokens + r.length, loss + int(bears[r.doc_id][r.start : r.start + r.length].sum())
+    assert all((times == 1).all() for times in seen.values())
+    assert all(tokens <= 512 and loss <= 200 for tokens, loss in sequences.values())
+    full = sum(tokens == 512 or loss == 200 for tokens, loss in sequences.values())
+    assert full >= len(sequences) - 10 and sum(tokens == 512 for tokens, _ in sequences.values()) > len(sequences) / 2
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {i: frozenset(word_grams(t, 5).tolist()) for i, t in texts_of(docs).items()}
     out = {r.doc_id: r for r in near_duplicates(docs).collect()}
