@@ -108,7 +108,7 @@ def alike(group: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarra
     sketch = np.stack(group["sketch"].to_numpy()).view(np.uint64)
     sizes, own = group["n_grams"].to_numpy(), group["own"].to_numpy()
     across = group["i"].iloc[0] != group["j"].iloc[0]  # each block is compared with itself elsewhere
-    left, right = [], []
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]  # a block pair may hold a single row
     for a in range(len(group) - 1):
         apart = np.bitwise_count(sketch[a] ^ sketch[a + 1 :]).sum(axis=1)
         low, high = np.minimum(sizes[a], sizes[a + 1 :]), np.maximum(sizes[a], sizes[a + 1 :])

@@ -170,6 +170,11 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_families_in_blocks(docs):
+    whole = sorted(near_duplicates(docs).collect())
+    assert sorted(near_duplicates(docs, family_grams=50, bucket_rows=1).collect()) == whole
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     texts, width, seen = {i: t.encode() for i, t in texts_of(docs).items()}, 400, {}
     for raw in texts.values():
