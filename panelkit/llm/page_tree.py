@@ -14,6 +14,12 @@ INLINE = frozenset(
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Elements whose text no reader sees as text.
 HIDDEN = frozenset("head title script style noscript template textarea select option button svg iframe object".split())
+#: What a head can hold; anything else ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+#: Hidden elements that stand in each other; of the others, the next one ends the last.
+NESTED = frozenset("template svg object".split())
+#: Hidden elements that only their own end tag ends. The others also end with the element around them.
+SEALED = frozenset("title script style noscript template textarea select iframe object".split())
 #: Open elements that the start of another one ends.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
@@ -41,16 +47,20 @@ class PageTree(HTMLParser):
         self.nodes = [Node(-1, "#page")]
         self.open = [0]
         self.run: Node | None = None
-        self.hidden: list[str] = []
+        self.hidden: list[str] = []  # the open hidden element and the blocks open in it
         self.links = 0
         self.feed(html.replace("<![", "<! ["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []  # an unclosed head ends here
         if tag in HIDDEN:
+            if tag in self.hidden and tag not in NESTED:
+                del self.hidden[self.hidden.index(tag):]
+            self.hidden.append(tag)
+        elif self.hidden and tag not in VOID and tag not in INLINE:
             self.hidden.append(tag)
-        elif tag == "body":
-            self.hidden = []  # an unclosed head ends here
         if self.hidden or tag in ("html", "body"):
             return
         if tag in INLINE:
@@ -73,8 +83,12 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
             if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
-            return
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if not SEALED.isdisjoint(self.hidden) or all(self.nodes[i].tag != tag for i in self.open):
+                return
+            self.hidden = []
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
@@ -85,6 +99,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if self.hidden:
             return
         if self.run is None:

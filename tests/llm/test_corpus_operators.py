@@ -227,6 +227,20 @@ def test_page_text(spark):
     assert right >= 0.95 * total
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<!doctype html><head><meta charset=utf-8><title>T</title><noscript><img src=x><p>No</p></noscript>", ""),
+    ("<title>T</title><datalist id=d><option>No<option>No</datalist>", ""),
+    ("<body><form><datalist><option value=x>No</form>", ""),
+    ("<body><div><button><div><div>No</div>No</div>No</button>", "</div>"),
+    ("<body><div><svg><svg><text>No</text></svg><text>No</text></svg>", "</div>"),
+    ("<body><select><optgroup><option>No<optgroup><option>No</select>", ""),
+    ("<body><div><noscript></div>No</noscript>", "</div>"),
+])
+def test_hidden_elements_end_where_readers_see_text(before, after):
+    for content in ("<article><p>Seen", "Seen"):
+        assert [n.text() for n in PageTree(before + content + after).nodes if n.tag == "#text"] == ["Seen"]
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "cy", "alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
