@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(members: DataFrame, keys: list[str], weight: str, most: int) -> DataFrame:
+def in_blocks(members: DataFrame, keys: list[str], weight: str, most: int, names: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``members`` with the blocks i and j of their group. A group whose ``weight`` exceeds ``most`` has
-    several blocks, and each row then goes to every pair of blocks that holds its own."""
+    several blocks, and each row then goes to every pair of blocks that holds its own. The columns ``names``
+    tell the rows of a group apart."""
     sizes = members.groupBy(*keys).agg(
         F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("rows")
     ).where("rows > 1").drop("rows")
     return (
-        members.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        members.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64(*names), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "other")
     )

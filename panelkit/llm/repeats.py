@@ -183,6 +183,9 @@ def repeated_passages(
 
         waiting, size = [], 0
         for group in whole_groups(batches, "anchor", "i", "j"):
+            if waiting and waiting[-1]["anchor"].iloc[0] == group["anchor"].iloc[0]:
+                yield indexed(waiting)  # pairs of blocks share stretches, which would repeat themselves
+                waiting, size = [], 0
             waiting.append(group)
             size += int(group["raw"].str.len().sum())
             if size >= index_bytes:
@@ -205,7 +208,7 @@ def repeated_passages(
     members = shared.where("contents > 1").select(
         "anchor", "at.doc_id", "at.start", (F.col("at.strings") + F.lit(width - 1)).alias("bytes"), (F.col("times") == 1).alias("once")
     )
-    wanted = in_blocks(members, ["anchor"], "bytes", anchor_bytes).groupBy("doc_id").agg(
+    wanted = in_blocks(members, ["anchor"], "bytes", anchor_bytes, ("doc_id", "start")).groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "i", "j", "once", "start", "bytes")).alias("wanted")
     )
     grouped = texts.join(wanted, "doc_id").mapInPandas(

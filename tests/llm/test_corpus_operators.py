@@ -192,6 +192,18 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_repeats_among_similar_lines_of_one_text(spark):
+    """A made-up log: its lines share 48 bytes, so no 64 bytes occur twice but in the copied lines."""
+    rng = random.Random(3)
+    lines = ["request served by the gateway without errors in " + "".join(rng.choices("abcdefghij", k=30)) for _ in range(400)]
+    copied = "".join(lines[100:102])
+    docs = spark.createDataFrame([(1, "".join(lines)), (2, f"{'<' * 9}{copied}{'>' * 9}")], "doc_id long, text string")
+    for anchor_bytes in (1 << 23, 4000):
+        found = {r.doc_id: r.ranges for r in repeated_passages(docs, width=64, anchor_bytes=anchor_bytes).collect()}
+        assert without_ranges("".join(lines), found[1])[0].decode() == "".join(lines[:100] + lines[102:])
+        assert without_ranges(docs.collect()[1].text, found[2])[0] == b"<" * 9 + b">" * 9
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     data = np.round(rng.normal(size=(600, 16)), 3)
