@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.filter_audit import audit_filters
+from panelkit.llm.language_id import language_of, train_language_model
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.neighbours import nearest_neighbours
@@ -19,6 +21,7 @@ from panelkit.llm.perspectives import rotate_perspectives
 from panelkit.llm.quality_model import quality_score, train_quality_model
 from panelkit.llm.quality_rules import COUNTS, apply_quality_rules
 from panelkit.llm.repeats import repeated_passages, without_ranges
+from panelkit.llm.source_terms import source_divergence
 from panelkit.llm.token_files import read_tokens, write_tokens
 from panelkit.llm.tokens import tokenizer_file
 from panelkit.plans.workspace import shared_dir
@@ -102,3 +105,22 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, from a model that never saw a fifth of them."""
+    docs = table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words set each apart."""
+    return source_divergence(table(spark, base_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source, in every order."""
+    return audit_filters(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
