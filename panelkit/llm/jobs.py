@@ -64,19 +64,21 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document once passages of 400 bytes that the corpus repeats are removed."""
+    """What is left of every document once passages of 400 bytes that the corpus repeats are removed. A character
+    that a cut divides counts by its bytes, but is missing in the text that is left."""
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text, ranges in batch.itertuples(index=False):
                 kept, size, removed, spans = without_ranges(text, ranges)
-                rows.append((doc_id, size, removed, spans, sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rest = kept.decode("utf-8", "ignore") if removed else text or ""
+                rows.append((doc_id, size, removed, spans, sha256(kept).hexdigest(), rest))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return docs.join(repeated_passages(docs), "doc_id", "left").mapInPandas(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
     )
 
 
