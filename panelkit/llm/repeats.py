@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from panelkit.llm.groups import in_blocks, sorted_groups, whole_groups
+from panelkit.llm.groups import in_blocks, sorted_groups
 from panelkit.llm.settle import settle
 
 GRAM = 32
 SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 STRETCH = "doc_id long, start long, strings int, anchor long, content long"
+FETCHED = ["doc_id", "start", "anchor", "i", "j", "once", "raw"]
 
 
 @lru_cache(maxsize=1)
@@ -140,6 +141,28 @@ def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def indexable(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """The rows of a partition that is sorted by anchor, i and j, in frames of whole groups and about ``most`` bytes.
+
+    No frame holds two pairs of blocks of one anchor: they share stretches, which would repeat themselves.
+    """
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        keys = held[["anchor", "i", "j"]].to_numpy()
+        start = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        filled = np.cumsum([len(raw) for raw in held["raw"]])[start - 1] // most
+        cuts = start[(filled != np.concatenate([[0], filled[:-1]])[: len(start)]) | (keys[start, 0] == keys[start - 1, 0])]
+        for begin, end in zip([0, *cuts], cuts):
+            yield held.iloc[begin:end]
+        if len(cuts):
+            held = held.iloc[cuts[-1] :].reset_index(drop=True)
+    if held is not None:
+        yield held
+
+
 def repeated_passages(
     docs: DataFrame, width: int = 400, index_bytes: int = 1 << 20, anchor_bytes: int = 1 << 23
 ) -> DataFrame:
@@ -162,37 +185,30 @@ def repeated_passages(
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*made)))))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
         for batch in batches:
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
                 raw = text.encode("utf-8")
-                yield pd.DataFrame([
-                    (doc_id, w["start"], w["anchor"], w["i"], w["j"], w["once"], raw[w["start"] : w["start"] + w["bytes"]])
-                    for w in wanted
-                ], columns=["doc_id", "start", "anchor", "i", "j", "once", "raw"])
+                for w in wanted:
+                    begin = w["start"]
+                    rows.append((doc_id, begin, w["anchor"], w["i"], w["j"], w["once"], raw[begin : begin + w["bytes"]]))
+                    size += w["bytes"]
+                if size >= 8 * index_bytes:
+                    yield pd.DataFrame(rows, columns=FETCHED)
+                    rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=FETCHED)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def indexed(groups: list[pd.DataFrame]) -> pd.DataFrame:
-            rows = pd.concat(groups)
+        for rows in indexable(batches, index_bytes):
             texts = rows["raw"].tolist()
-            marked = np.split(repeated_strings(texts, width), np.cumsum([len(t) for t in texts])[:-1])
-            out = []
-            for doc_id, start, once, found in zip(rows["doc_id"], rows["start"], rows["once"], marked):
-                if once and found.any():
-                    out += [(doc_id, start + a, start + b - 1 + width) for a, b in zip(*runs(found))]
-            return pd.DataFrame(out, columns=["doc_id", "begin", "end"])
-
-        waiting, size = [], 0
-        for group in whole_groups(batches, "anchor", "i", "j"):
-            if waiting and waiting[-1]["anchor"].iloc[0] == group["anchor"].iloc[0]:
-                yield indexed(waiting)  # pairs of blocks share stretches, which would repeat themselves
-                waiting, size = [], 0
-            waiting.append(group)
-            size += int(group["raw"].str.len().sum())
-            if size >= index_bytes:
-                yield indexed(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield indexed(waiting)
+            before = np.cumsum([0, *map(len, texts)])
+            begin, end = runs(repeated_strings(texts, width))  # none goes beyond its text
+            row = np.searchsorted(before, begin, "right") - 1
+            once = rows["once"].to_numpy()[row]
+            begin, end, row = begin[once], end[once], row[once]
+            shift = rows["start"].to_numpy()[row] - before[row]
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "begin": begin + shift, "end": end + shift + width - 1})
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = settle(texts.mapInPandas(cut, STRETCH))
