@@ -12,7 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+
+# What may surround a number without being part of it.
+BLANKS = " \t\n\x0b\f\r"
 
 # A leading calendar date written year-month-day with '-' or '/' (the same separator twice).
 DATE_PATTERN = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})"
@@ -37,11 +40,11 @@ def clean_text(c: Column | str, trim: bool = True, null_tokens: tuple[str, ...]
 
 
 def parse_numeric(c: Column | str) -> Column:
-    """Number text to double: trim, drop every apostrophe, and read a plain decimal number.
+    """Number text to double: trim ASCII white space, drop every apostrophe, and read a plain decimal number.
 
     ``1'234.50`` gives 1234.5; ``k.A.``, ``n/a``, ``-``, empty text or any other text gives null.
     """
-    s = F.regexp_replace(F.trim(_col(c)), "'", "")
+    s = F.regexp_replace(F.btrim(_col(c), F.lit(BLANKS)), "'", "")
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 

@@ -20,7 +20,7 @@ def text(x: str) -> str:
 
 
 def number(x: str) -> str:
-    s = f"replace(trim({x}), '''', '')"
+    s = f"replace(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '''', '')"
     return f"(CASE WHEN regexp_full_match({s}, '{NUMBER_RE}') THEN CAST({s} AS DOUBLE) END)"
 
 

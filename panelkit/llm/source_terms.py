@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.settle import settle
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
+HELD_ROWS = 1_000_000  # a task adds up its shards until it has so many counts
 COUNTED = "lang string, source string, term string, n long, docs long"
 #: Each byte as it counts in a term: letters in lower case, bytes of other characters as they are, 0 for the rest.
 FOLDED = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -59,15 +60,10 @@ def sort_terms(folded: np.ndarray, start: np.ndarray, length: np.ndarray, group:
     return order, first
 
 
-def count_terms(texts: list[pa.Array], group: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """(group, term, occurrences, documents) of the terms of ``texts``, whose documents belong to ``group``."""
-    data, ends = [], [np.zeros(1, np.int64)]
-    for column in texts:
-        column = column.cast(pa.large_binary())
-        offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-        data.append(np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]])
-        ends.append(offsets[1:] - offsets[0] + ends[-1][-1])
-    folded, ends = FOLDED[np.concatenate(data)], np.concatenate(ends)
+def count_terms(data: np.ndarray, ends: np.ndarray, group: np.ndarray) -> pa.Table:
+    """(group, term, n, docs) of the terms in ``data``, where document i lies from ``ends[i]`` to ``ends[i + 1]``
+    and belongs to ``group[i]``."""
+    folded = FOLDED[data]
     inside = folded != 0
     opens = inside & ~np.concatenate([[False], inside[:-1]])[: len(inside)]
     borders = ends[:-1][ends[:-1] < len(folded)]
@@ -81,15 +77,45 @@ def count_terms(texts: list[pa.Array], group: np.ndarray) -> tuple[np.ndarray, p
     order, first = sort_terms(folded, start, stop - start, group[doc])
 
     runs = np.flatnonzero(first)
-    if not len(runs):
-        return np.zeros(0, np.int64), pa.array([], pa.string()), runs, runs
     docs = doc[order]
-    fresh = first | np.concatenate([[True], docs[1:] != docs[:-1]])
-    # Terms and the gaps between them, in page order, make one Arrow column; every second value is a term.
-    offsets = np.stack([start, stop], axis=1).ravel()
+    fresh = np.concatenate([[0], np.cumsum(first | np.append(True, docs[1:] != docs[:-1])[: len(docs)])])
+    # Terms and the gaps between them, in the order of the texts, make one Arrow column; every second value is a term.
+    offsets = np.stack([start, stop], axis=1).ravel() if len(start) else np.zeros(2, np.int64)
     column = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(folded)])
-    terms = column.take(pa.array(2 * order[runs])).cast(pa.string())
-    return group[docs[runs]], terms, np.diff(np.append(runs, len(first))), np.add.reduceat(fresh.astype(np.int64), runs)
+    after = np.append(runs[1:], len(first))[: len(runs)]
+    return pa.table({
+        "group": group[docs[runs]], "term": column.take(pa.array(2 * order[runs])).cast(pa.string()),
+        "n": after - runs, "docs": fresh[after] - fresh[runs],
+    })
+
+
+def shards(batch: pa.RecordBatch, group: np.ndarray) -> Iterator[pa.Table]:
+    """The counts of a batch of documents, a bounded shard of text at a time."""
+    column = batch.column("text").cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    row = 0
+    while row < len(group):
+        after = max(row + 1, int(np.searchsorted(ends, ends[row] + SHARD_BYTES, "right")) - 1)
+        begin, end = int(ends[row]), int(ends[after])
+        if end - begin <= SHARD_BYTES:
+            yield count_terms(data[begin:end], ends[row : after + 1] - begin, group[row:after])
+        else:  # one long document: cut between terms, and counted as one
+            parts = []
+            while begin < end:
+                cut = min(begin + SHARD_BYTES, end)
+                while cut < end and FOLDED[data[cut]]:
+                    cut += 1
+                parts.append(count_terms(data[begin:cut], np.array([0, cut - begin]), group[row:after]))
+                begin = cut
+            yield added(parts, docs="max")
+        row = after
+
+
+def added(tables: list[pa.Table], docs: str = "sum", keys: tuple[str, ...] = ("group", "term")) -> pa.Table:
+    """The counts of several tables as one."""
+    total = pa.concat_tables(tables).group_by(list(keys), use_threads=False).aggregate([("n", "sum"), ("docs", docs)])
+    return total.rename_columns([*keys, "n", "docs"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -100,27 +126,27 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            names = pd.concat([batch.select(["lang", "source"]).to_pandas() for batch in held])
-            group, keys = pd.MultiIndex.from_frame(names).factorize()
-            which, terms, n, in_docs = count_terms([batch.column("text") for batch in held], group)
-            columns = [pa.array(keys.get_level_values(i).to_numpy(object), pa.string()).take(pa.array(which)) for i in (0, 1)]
-            return pa.RecordBatch.from_arrays([*columns, terms, pa.array(n), pa.array(in_docs)], ["lang", "source", "term", "n", "docs"])
-
+        keys, held, rows = ("lang", "source", "term"), [], 0
         for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-                size += batch.column("text").nbytes
-            if size >= SHARD_BYTES:
-                yield counted()
-                held, size = [], 0
+            group, names = pd.MultiIndex.from_frame(batch.select(["lang", "source"]).to_pandas()).factorize()
+            names = [pa.array(names.get_level_values(i).to_numpy(object), pa.string()) for i in (0, 1)] if len(group) else []
+            for table in shards(batch, group):
+                columns = [name.take(table["group"].combine_chunks()) for name in names]
+                held.append(pa.table([*columns, table["term"], table["n"], table["docs"]], [*keys, "n", "docs"]))
+                rows += len(table)
+                if rows >= HELD_ROWS:
+                    held = [added(held, keys=keys)]
+                    rows = len(held[0])
+                    if rows >= HELD_ROWS // 2:
+                        yield from held[0].to_batches(max_chunksize=100_000)
+                        held, rows = [], 0
         if held:
-            yield counted()
+            yield from added(held, keys=keys).to_batches(max_chunksize=100_000)
 
     known = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return known.mapInArrow(count, COUNTED).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by term, so that the sums over the sources of a language need no further shuffle.
+    dealt = known.mapInArrow(count, COUNTED).repartition("lang", "term")
+    return dealt.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def billionths(n: str, total: str, terms: str, smoothing: int) -> Column:
@@ -139,11 +165,12 @@ def source_divergence(
     terms, or a language without kept terms, still has its pairs. Nulls in text, lang and source count as empty
     text. An empty table gives an empty result.
     """
-    counts = settle(term_counts(docs))
-    kept = settle(
-        counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
+    same = Window.partitionBy("lang", "term")  # a row for each source of the language
+    used = settle(
+        term_counts(docs).withColumns({"lang_n": F.sum("n").over(same), "lang_docs": F.sum("docs").over(same)})
+        .where(F.col("lang_docs") >= min_docs).drop("docs", "lang_docs")
     )
-    used = counts.drop("docs").join(kept, ["lang", "term"])
+    kept = used.select("lang", "term", "lang_n").distinct()
     by_lang = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     groups = settle(
         docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()

@@ -150,10 +150,16 @@ def nutrients_frame(nutrients: DataFrame) -> DataFrame:
 
 
 def structure_with_nutrients(structure: DataFrame, nutrients: DataFrame) -> DataFrame:
-    """Register rows left-joined to their nutrient rows through the cantonal key, measures zero-filled."""
+    """Register rows left-joined to their nutrient rows through the cantonal key, measures zero-filled.
+
+    Register rows without a cantonal id have no nutrient rows. They are led around the join, where all of a
+    year would meet in one task.
+    """
     measures = list(config.NUTRIENT_MEASURES.values())
-    joined = structure_frame(structure).join(nutrients_frame(nutrients), [KT], "left")
-    return joined.fillna(0.0, subset=measures).drop(KT)
+    named = clean_text("kt_id_b").isNotNull()
+    joined = structure_frame(structure.where(named)).join(nutrients_frame(nutrients), [KT], "left")
+    alone = structure_frame(structure.where(~named)).select("*", *[F.lit(0.0).alias(name) for name in measures])
+    return joined.unionByName(alone).fillna(0.0, subset=measures).drop(KT)
 
 
 def attach_nutrients(structure: DataFrame, nutrients: DataFrame, secret: str) -> DataFrame:

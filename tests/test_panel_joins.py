@@ -10,6 +10,7 @@ from panelkit.operators.combine import left_join_default
 from panelkit.operators.rows import complete_cases
 from panelkit.plans import operator_jobs, panel, stage_jobs
 from panelkit.plans.workspace import secret_tag
+from test_golden_panel import table
 
 
 def inspections(spark, rows):
@@ -45,6 +46,17 @@ def test_records_without_farm_id_bypass_the_joins(spark):
     assert sorted((r.type, r.milk) for r in out.collect()) == [("a", 1000.0), ("b", 0.0), ("c", 0.0)]
 
 
+def test_register_rows_without_cantonal_id_bypass_the_nutrients(spark):
+    """The nutrient row named NA would meet them if their missing id were joined as text."""
+    register = table(spark, "farm_structure", [
+        dict(bbs_id=i, jahr=2020, kt_id_b=kt, ha_ln="5") for i, kt in enumerate(["BE1", None, " ", "NA", "BE2", None])])
+    flows = table(spark, "nutrient_flows", [
+        dict(kt_id_b=kt, jahr=2020, hofduenger_bilan_kg_nges=n) for kt, n in [("BE1", 7.0), ("BE1", 8.0), ("NA", 9.0)]])
+    out = panel.structure_with_nutrients(register, flows)
+    assert sorted((r._fid, r.LN, r.hofNtot, r.recMg) for r in out.collect()) == [
+        (0, 5.0, 7.0, 0.0), (0, 5.0, 8.0, 0.0), *[(i, 5.0, 0.0, 0.0) for i in range(1, 6)]]
+
+
 def test_every_source_scan_has_the_year_cutoff(spark, scratch):
     tables = {}
     for name, columns in config.REQUIRED_COLUMNS.items():

@@ -25,6 +25,12 @@ def test_parse_numeric(spark):
     assert got == [1234.5, 0.0, 12.0, None, None, None, None, None, None, 1000.0, -2.5, 1e6, None, None]
 
 
+def test_white_space_around_a_number_is_no_part_of_it(spark):
+    raw = ["12\n", "\t12", "\r\n 1'2 \x0b\f", "1\n2", "12\u2028", "\n", "12\u00a0"]
+    got = values(spark, [(r,) for r in raw], "x string", clean.parse_numeric("x"))
+    assert got == [12.0, 12.0, 12.0, None, None, None, None]
+
+
 def test_parse_integer_truncates_and_guards_range(spark):
     raw = ["1'975", "1987.0", "0", "-3.9", "99999999999", "abc", None]
     got = values(spark, [(r,) for r in raw], "x string", clean.parse_integer("x"))
