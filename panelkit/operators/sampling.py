@@ -9,7 +9,7 @@ stratum is ranked.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -28,8 +28,10 @@ def sample_groups(
     by: Sequence[str] = (),
     flag: str = "chosen",
     bucket_bits: int = BUCKET_BITS,
+    take: str | None = None,
 ) -> DataFrame:
-    """One row per distinct ``(by..., key)`` with ``flag`` true for exactly floor(fraction * n) keys per stratum.
+    """One row per distinct ``(by..., key)`` with ``flag`` true for exactly floor(fraction * n) keys per stratum,
+    or for as many as ``take`` says, a column of ``by``.
 
     Null keys take part like any other key value.
     """
@@ -47,7 +49,7 @@ def sample_groups(
     w_cum = w_all.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     cut = (
         counts.withColumn("__before", F.coalesce(F.sum("__c").over(w_cum), F.lit(0)))
-        .withColumn("__k", F.floor(F.lit(float(fraction)) * F.sum("__c").over(w_all)))
+        .withColumn("__k", F.col(take) if take else F.floor(F.lit(float(fraction)) * F.sum("__c").over(w_all)))
         .withColumn("__need", F.col("__k") - F.col("__before"))
         .select(*by, "__b", "__c", "__need")
     )
@@ -74,13 +76,15 @@ class GroupSplit:
     kept_columns: list[str]
 
 
-def split_groups(rows: DataFrame, group: str, fraction: float, seed: int) -> GroupSplit:
+def split_groups(
+    rows: DataFrame, group: str, fraction: float, seed: int, draw: Callable[..., DataFrame] = sample_groups
+) -> GroupSplit:
     """Drop the columns of ``rows`` with fewer than two distinct values (never ``group``) and draw
-    floor(fraction * groups) groups for training."""
+    floor(fraction * groups) groups for training, with ``draw``."""
     informative = set(informative_columns(rows, [c for c in rows.columns if c != group]))
     kept = [c for c in rows.columns if c == group or c in informative]
-    rows = rows.select(*[F.col(f"`{c}`") for c in kept])
-    original = rows.join(sample_groups(rows, group, fraction, seed, flag="is_train"), [group], "inner")
+    drawn = draw(rows, group, fraction=fraction, seed=seed, flag="is_train")
+    original = rows.select(*[F.col(f"`{c}`") for c in kept]).join(drawn, [group], "inner")
     return GroupSplit(
         original=original,
         train=original.where(F.col("is_train")),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.functions.keys import resolve_secret
+from panelkit.operators.balance import sample_balanced
 from panelkit.operators.rows import complete_cases
 from panelkit.operators.sampling import GroupSplit, sample_groups, split_groups
 from panelkit.plans import panel
@@ -28,7 +30,7 @@ def complete_rows(frame: DataFrame, columns: Sequence[str], secret: str) -> Data
 
 def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, theme: str = config.DEFAULT_THEME,
                 predictors: Sequence[str] = config.DEFAULT_PREDICTORS, fraction: float = config.DEFAULT_FRACTION,
-                seed: int = config.DEFAULT_SEED) -> GroupSplit:
+                seed: int = config.DEFAULT_SEED, draw: Callable[..., DataFrame] = sample_groups) -> GroupSplit:
     """The group split of one theme of the assembled panel (farm, kept predictors, ``is_train``).
 
     The complete rows are checkpointed once; column statistics, the draw and later model fits read them.
@@ -36,7 +38,7 @@ def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, t
     key = resolve_secret(secret, spark=spark)
     shared_dir(spark)
     frame = panel.panel_frame(load_tables(spark, base_dir), known_farms=True).where(F.col("theme") == F.lit(theme))
-    return split_groups(complete_rows(frame, ["farm", *predictors], key).checkpoint(), "farm", fraction, seed)
+    return split_groups(complete_rows(frame, ["farm", *predictors], key).checkpoint(), "farm", fraction, seed, draw)
 
 
 def group_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,
@@ -46,6 +48,19 @@ def group_split_job(spark: SparkSession, base_dir: str, secret: str | None = Non
     return panel_split(spark, base_dir, secret, theme, predictors, fraction, seed).original
 
 
+def stratified_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,
+                         theme: str = config.DEFAULT_THEME, predictors: Sequence[str] = config.DEFAULT_PREDICTORS,
+                         groups: Sequence[str] = ("canton", "zone", "result"), fraction: float = config.DEFAULT_FRACTION,
+                         seed: int = config.DEFAULT_SEED) -> DataFrame:
+    """The rows of :func:`group_split_job`, with farms drawn so that both sides mirror every value of ``groups``.
+
+    ``groups`` that are no predictors are kept like predictors.
+    """
+    split = panel_split(spark, base_dir, secret, theme, [*predictors, *groups], fraction, seed,
+                        partial(sample_balanced, columns=list(groups)))
+    return split.original
+
+
 def split_summary_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                       predictors: Sequence[str] = config.DEFAULT_PREDICTORS,
                       fraction: float = config.DEFAULT_FRACTION, seed: int = config.DEFAULT_SEED) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from compare import compare, duck
 from conftest import TEST_KEY, data_dir
+from panelkit.plans import farm_history as H
 from panelkit.plans import operator_jobs as O
 from panelkit.plans import reports as Rp
 from panelkit.plans import stage_jobs as S
@@ -61,6 +62,9 @@ PSEUDONYMOUS = {
     "crop_hectares_wide": (S.crop_hectares_wide_job, S.CROP_HECTARES_WIDE_SQL),
     "animals_stacked": (S.animals_stacked_job, S.ANIMALS_STACKED_SQL),
     "crop_shares_by_farm_year": (S.crop_shares_by_farm_year_job, S.CROP_SHARES_BY_FARM_YEAR_SQL),
+    "inspection_history": (H.inspection_history_job, H.INSPECTION_HISTORY_SQL),
+    "latest_register_state": (H.latest_register_state_job, H.LATEST_REGISTER_STATE_SQL),
+    "time_to_next_failure": (H.time_to_next_failure_job, H.TIME_TO_NEXT_FAILURE_SQL),
     "write_panel": (S.write_panel_job, S.PREPARE_INSPECTIONS_SQL),
     "stream_inspections": (St.stream_inspections, S.PREPARE_INSPECTIONS_SQL),
     "stream_milk_first": (St.stream_milk_first, S.MILK_BY_FARM_YEAR_SQL),
