@@ -141,9 +141,10 @@ def pack_documents(
         tokenizer, end = word_tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         sequence_id = TaskContext.get().partitionId() << 33
         waiting: list[tuple[object, np.ndarray, list, int]] = []  # doc_id, ids, spans with loss, where the rest starts
+        tokens = 0  # of those that wait
 
         def emit(last: bool) -> pd.DataFrame:
-            nonlocal waiting, sequence_id
+            nonlocal waiting, sequence_id, tokens
             lengths = np.array([len(ids) - begin for _, ids, _, begin in waiting], dtype=np.int64)
             losses = [[(a - begin, b - begin) for a, b in spans if b > begin] for _, _, spans, begin in waiting]
             sequences, rest = pack(lengths, losses, limits, last)
@@ -158,6 +159,7 @@ def pack_documents(
                     offset += length
                 sequence_id += 1
             waiting = [(*waiting[i][:3], waiting[i][3] + start) for i, start in rest]
+            tokens = sum(len(ids) - begin for _, ids, _, begin in waiting)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
             return out.astype({"doc_id": "Int64"})
 
@@ -169,7 +171,8 @@ def pack_documents(
                     ends = tokenizer.token_ends(text)
                     spans = loss_spans(np.array(ends + ends[-1:], dtype=np.int64), ranges)
                 waiting.append((None if pd.isna(doc_id) else int(doc_id), ids, spans, 0))
-                if len(waiting) >= pool:
+                tokens += len(ids)
+                if len(waiting) >= pool and tokens >= limits.tokens:
                     yield emit(last=False)
         if waiting:
             yield emit(last=True)
