@@ -75,7 +75,8 @@ class ProjectedIndex:
             rows, cosines = np.append(rows, new), np.append(cosines, self.unit[new] @ unit)
             seen, step = seen + step, 2 * step
             if len(rows) > self.k + 1:
-                top = np.argpartition(-cosines, self.k)[: self.k + 1]
+                last = np.partition(-cosines, self.k)[self.k]
+                top = -cosines <= last + 1e-12  # parallel vectors tie but for rounding
                 rows, cosines = rows[top], cosines[top]
                 farthest = max(2 - 2 * cosines.min(), 1e-12)
                 if seen < len(near) and chi_square(beyond[near[seen]] / farthest) >= confidence:
