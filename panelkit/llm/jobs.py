@@ -7,7 +7,7 @@ from hashlib import sha256
 from uuid import uuid4
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.filter_audit import audit_filters
@@ -15,7 +15,7 @@ from panelkit.llm.language_id import language_of, train_language_model
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.neighbours import nearest_neighbours
-from panelkit.llm.packing import pack_documents
+from panelkit.llm.packing import Limits, pack_documents
 from panelkit.llm.page_text import extract_pages
 from panelkit.llm.perspectives import rotate_perspectives
 from panelkit.llm.quality_model import quality_score, train_quality_model
@@ -32,12 +32,17 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document the mix of its sources takes."""
+    """How many words of each document the mix of its sources takes. Rows that repeat under one id share its words
+    by their sizes."""
     sizes, spans = mix_sources(table(spark, base_dir, "documents"))
-    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
-    )
+    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("n"))
+    same = Window.partitionBy("doc_id").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    shared = sizes.where("size > 0").join(taken, "doc_id").withColumns({
+        "upto": F.sum("size").over(same), "all": F.sum("size").over(Window.partitionBy("doc_id"))})
+    counted = shared.withColumn("taken", F.expr("n * upto div all - n * (upto - size) div all"))
+    rest = sizes.where("size = 0").unionByName(sizes.where("size > 0").join(taken, "doc_id", "left_anti")).withColumn("taken", F.lit(0).cast("long"))
+    columns = ["doc_id", "size", "source_size", "target", "taken"]
+    return counted.select(*columns).union(rest.select(*columns))
 
 
 def token_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +54,8 @@ def token_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus packed into sequences of at most 4096 tokens, one row per piece."""
-    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
+    limits = Limits(segments=4096)  # very short documents then leave no padding either
+    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), limits=limits, with_ids=False)
 
 
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,18 +67,31 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw_part(own: np.ndarray, places: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of the slots ``own`` of each source fall into ``places`` drawn at random from all of them.
+
+    The counts have the mean and covariance of such a draw at every size: normal draws whose sum is held fixed,
+    rounded so that they add up.
+    """
+    total = int(own.sum())
+    share = own / max(total, 1)
+    spread = places * share * (total - places) / max(total - 1, 1)
+    noise = rng.normal(size=len(own)) * np.sqrt(spread)
+    wanted = places * share + noise - spread * (noise.sum() / max(spread.sum(), 1e-300))
+    part = np.clip(np.floor(wanted), 0, own).astype(np.int64)
+    while short := places - int(part.sum()):
+        step = 1 if short > 0 else -1
+        free = np.flatnonzero(part < own if short > 0 else part > 0)
+        part[free[np.argsort(step * (part - wanted)[free], kind="stable")][: abs(short)]] += step
+    return part
+
+
 def draw_shard(shard: int, shards: int, shard_slots: int, slots: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Per source, the slots taken by all shards before ``shard``, and by ``shard`` itself."""
     before, own, low, high, node = np.zeros_like(slots), slots.copy(), 0, shards, 1
     while high - low > 1:
         mid = (low + high) // 2
-        places, total = (mid - low) * shard_slots, int(own.sum())
-        if total < 1_000_000_000:
-            left = np.random.default_rng([seed, node]).multivariate_hypergeometric(own, places, method="marginals")
-        else:  # beyond the generator's range, chance no longer moves the shares: split in proportion
-            left = (own.astype(float) * places / total).astype(np.int64)
-            room = np.argsort(left - own)[: places - int(left.sum())]
-            left[room] += 1
+        left = draw_part(own, (mid - low) * shard_slots, np.random.default_rng([seed, node]))
         if shard < mid:
             own, high, node = left, mid, 2 * node
         else:
