@@ -249,8 +249,20 @@ def without_ranges(text: str | None, ranges: list | None) -> tuple[bytes, int, i
     return kept, len(raw), len(raw) - len(kept), spans
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, and ``n_chars`` set to what is left.
+def long_enough(text: str, ranges: list, min_words: int) -> list[dict[str, int]]:
+    """The unbroken runs of the byte ``ranges`` that hold at least ``min_words`` words."""
+    raw, merged = text.encode("utf-8"), []
+    for begin, end in sorted((r["begin"], r["end"]) for r in ranges):
+        if merged and begin <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], end)
+        else:
+            merged.append({"begin": begin, "end": end})
+    return [run for run in merged if len(raw[run["begin"] : run["end"]].split()) >= min_words]
+
+
+def remove_repeated_passages(docs: DataFrame, width: int = 400, min_words: int = 0) -> DataFrame:
+    """``docs`` with the repeated passages of ``width`` bytes and ``min_words`` words or more cut out of ``text``, and
+    ``n_chars`` set to what is left.
 
     A character that a cut divides goes with the passage. Documents that are repeated throughout stay, with
     an empty text; so do rows that repeat under one id. Null texts and rows without an id stay as they are.
@@ -259,7 +271,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
     @F.pandas_udf(StringType())
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([
-            text if found is None else without_ranges(text, found)[0].decode("utf-8", "ignore") for text, found in zip(texts, ranges)
+            text if found is None else without_ranges(text, long_enough(text, found, min_words))[0].decode("utf-8", "ignore")
+            for text, found in zip(texts, ranges)
         ], dtype=object)
 
     joined = docs.join(repeated_passages(docs, width).withColumnRenamed("ranges", "_ranges"), "doc_id", "left")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.llm import measures, word_codes
-from panelkit.llm.mixing import mix_sources, mixed_documents, share_targets
+from panelkit.llm.mixing import draw_shard, mix_sources, mixed_documents, share_targets
 from panelkit.llm.near_duplicates import near_duplicates, word_grams
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import Limits, pack_documents
@@ -78,6 +79,19 @@ def test_mix_meets_its_targets(docs, empty):
     assert [x.count() for x in mix_sources(empty)] == [0, 0]
 
 
+@pytest.mark.parametrize("scale", [1, 1_000_000])
+def test_shards_are_drawn_at_random_at_every_size(scale):
+    """The counts of a shard spread like those of slots dealt at random, and all shards take all slots."""
+    slots, shards, places = np.array([60_000, 30_000, 10_000, 2_400]) * scale, 25 * scale, 4096
+    counts = np.array([draw_shard(shards // 2, shards, places, slots, seed)[1] for seed in range(400)])
+    share = slots / slots.sum()
+    assert (counts.sum(axis=1) == places).all() and np.allclose(counts.mean(axis=0), places * share, rtol=0.05)
+    assert np.allclose(counts.std(axis=0), np.sqrt(places * share * (1 - share)), rtol=0.15)
+    if scale == 1:
+        drawn = [draw_shard(i, shards, places, slots, 3) for i in range(shards)]
+        assert (sum(own for _, own in drawn) == slots).all() and (drawn[7][0] == sum(own for _, own in drawn[:7])).all()
+
+
 def test_word_codes_round_trip():
     rng = np.random.default_rng(2)
     for size in (0, 1, 1023, 1025, 5000):
@@ -157,6 +171,18 @@ def test_packing_counts_only_tokens_that_bear_loss(spark):
     assert full >= len(sequences) - 10 and sum(tokens == 512 for tokens, _ in sequences.values()) > len(sequences) / 2
 
 
+def test_very_short_texts_fill_their_sequences(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "a b") for i in range(30_000)], "doc_id long, text string").coalesce(1)
+    rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), limits=Limits(segments=4096), with_ids=False)
+    lengths = sorted(r.n for r in rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect())
+    assert sum(lengths) == 60_000 and sum(4096 - n for n in lengths if n & (n - 1)) == 0
+
+
+def test_piece_checksums_cover_the_ids(docs):
+    for r in pack_documents(docs.where("doc_id < 20"), tokenizer_file("word_bpe_49k.json")).collect():
+        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {i: frozenset(word_grams(t, 5).tolist()) for i, t in texts_of(docs).items()}
     out = {r.doc_id: r for r in near_duplicates(docs).collect()}
@@ -224,6 +250,16 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_parallel_vectors_tie_by_id(spark):
+    rows = [(i, [0.3 * (i % 7 + 1), 0.1 * (i % 7 + 1), -0.7 * (i % 7 + 1)]) for i in range(40)] + [(50, [1.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 20")).orderBy("rank").collect()
+    exact = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) ** 0.5 * sum(y * y for y in b) ** 0.5)
+    assert all(abs(r.score - exact(rows[20][1], rows[r.vec_id][1])) < 1e-12 for r in found)
+    best = sorted((-r.score, r.vec_id) for r in nearest_neighbours(vectors, vectors.where("vec_id = 20"), k=39).collect())
+    assert [(-r.score, r.vec_id) for r in found] == best[:5]
+
+
 def test_page_text(spark):
     page = "<head><title>T</title></head><nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>First  text of<br>it, long enough.<p>Second one here.</article><footer>&copy; x</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<![x <p"), (5, "<script>no")], "page_id long, html string")
