@@ -7,6 +7,7 @@ shared folder and hands the reread table to the next stage, so a failure costs o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return judged.where("kept").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
+def with_ids(stage: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply ``stage`` to all of ``docs``: a row without doc_id goes by a hash of what it holds meanwhile."""
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    named = docs.withColumns({"_nameless": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", -1 - F.abs(content % 2**62))})
+    return stage(named).withColumn("doc_id", F.when(~F.col("_nameless"), F.col("doc_id"))).select(*docs.columns)
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates. Rows that repeat under one id are one document;
-    rows without an id cannot be told apart and leave the corpus."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the first document of each class of near duplicates. Rows that repeat under one id are one document."""
+
+    def keep(docs: DataFrame) -> DataFrame:
+        first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
+        return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+
+    return with_ids(keep, docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut out passages that the corpus repeats, from about fifty words on."""
-    return remove_repeated_passages(docs, width=250)
+    """Cut out passages of fifty words or more that the corpus repeats. Fifty words of two letters take 150 bytes."""
+    return with_ids(lambda docs: remove_repeated_passages(docs, width=150, min_words=50), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take from each source what its weight asks for."""
-    mixed = mixed_documents(docs, mix_sources(docs)[1])
+    mixed = with_ids(lambda docs: mixed_documents(docs, mix_sources(docs)[1]), docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
