@@ -16,6 +16,8 @@ ARTICLES = (
     "<div class='story-body article-text' data-content><h1>{title}</h1>{body}</div>",
     "<div data-content><h1>{title}</h1>{body}</div>",
     "<div><div data-content>{body}</div></div>",
+    "<div id='main' data-content>{body}</div>",
+    "<div id='page'><div id='main' class='column' data-content>{body}</div></div>",
     "<section data-content><h1>{title}</h1>{body}</section>",
 )
 #: Names that sites give to what surrounds an article, by the kind of text it holds.
@@ -39,11 +41,12 @@ def labelled_pages(count: int, seed: int = 3) -> list[str]:
 
     def fill(kind: str) -> str:
         if kind == "{links}":
-            return "".join(f"<li><a href='#'>{words(1, 4)}</a></li>" for _ in range(rng.randint(2, 8)))
+            return "".join(f"<li><a href='#'>{words(1, 4)}{rng.choice(('', '', '.', ','))}</a></li>" for _ in range(rng.randint(1, 8)))
         if kind == "{form}":
             return f"<label>{words(1, 3)}</label><input><p>{words(2, 9)}</p>"
         if kind == "{comments}":
-            return "".join(f"<div><b>{word()}</b><p>{sentences(1, 4)}</p></div>" for _ in range(rng.randint(1, 5)))
+            head = rng.choice(("", f"<h2>{words(1, 2)}</h2>"))
+            return head + "".join(f"<div><b>{word()}</b><p>{sentences(1, 4)}</p></div>" for _ in range(rng.randint(1, 5)))
         return rng.choice((f"<p>{sentences(1, 2)}</p>", sentences(1, 3), f"<p>{words(2, 8)}</p>", f"© {words(1, 6)}"))
 
     def around() -> str:
@@ -54,14 +57,14 @@ def labelled_pages(count: int, seed: int = 3) -> list[str]:
 
     def block() -> str:
         return rng.choices((
-            f"<p>{sentences(1, 7)}</p>", f"<p>{words(1, 6)}.</p>", f"<h2>{words(1, 7)}</h2>",
+            f"<p>{sentences(1, 7)}</p>", f"<p>{words(1, 6)}.</p>", f"<p><a href='#'>{words(2, 12)}.</a></p>", f"<h2>{words(1, 7)}</h2>",
             f"<ul>{''.join(f'<li>{words(2, 14)}</li>' for _ in range(3))}</ul>", f"<blockquote>{sentences(1, 3)}</blockquote>",
             f"<table><tr><td>{words(1, 3)}</td><td>{words(1, 3)}</td></tr></table>", f"<pre>{words(3, 20)}</pre>", around(),
-        ), (12, 3, 2, 1, 1, 1, 1, 2))[0]
+        ), (12, 3, 2, 2, 1, 1, 1, 1, 2))[0]
 
     pages = []
     for _ in range(count):
-        body = "".join(block() for _ in range(rng.randint(1, 12)))
+        body = "".join(block() for _ in range(rng.choice((0, 0, 1, 2, 3, 5, 8, 12))))
         article = rng.choice(ARTICLES).format(title=words(2, 12), body=f"<p>{sentences(1, 5)}</p>{body}")
         before, after = ("".join(around() for _ in range(rng.randint(0, 4))) for _ in range(2))
         pages.append(f"<html><body>{before}{article}{after}</body></html>")

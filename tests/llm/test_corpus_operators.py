@@ -275,6 +275,20 @@ def test_page_text(spark):
     assert right >= 0.95 * total
 
 
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>About us.</a></li></ul></nav>"
+STORY = "A paragraph that tells what happened on this day, and goes on for a while."
+
+
+@pytest.mark.parametrize("page, blocks", [
+    (f"{MENU}<article><h1>Title</h1><p>{STORY}</p><p><a href='/x'>A linked line of its own.</a></p><p>{STORY}</p></article>", ["Title", STORY, "A linked line of its own.", STORY]),
+    (f"<div id='header'>My site</div>{MENU}<div id='main'><p>{STORY}</p><p>{STORY}</p></div><footer><p>© me</p></footer>", [STORY, STORY]),
+    (f"{MENU}<article><h1>Title</h1><p>{STORY}</p></article><section class='comments'><h2>Comments</h2><div><b>ann</b><p>What a fine story this is.</p></div></section>", ["Title", STORY]),
+])
+def test_layouts_that_were_not_trained_on(page, blocks):
+    """Made-up pages with links of their own, without marked article, and with comments longer than the article."""
+    assert default_model().extract(f"<html><body>{page}</body></html>").split("\n\n") == blocks
+
+
 @pytest.mark.parametrize("before, after", [
     ("<!doctype html><head><meta charset=utf-8><title>T</title><noscript><img src=x><p>No</p></noscript>", ""),
     ("<title>T</title><datalist id=d><option>No<option>No</datalist>", ""),
