@@ -41,7 +41,8 @@ def labelled_pages(count: int, seed: int = 3) -> list[str]:
 
     def fill(kind: str) -> str:
         if kind == "{links}":
-            return "".join(f"<li><a href='#'>{words(1, 4)}{rng.choice(('', '', '.', ','))}</a></li>" for _ in range(rng.randint(1, 8)))
+            items = "".join(f"<li><a href='#'>{words(1, 4)}{rng.choice(('', '', '.', ','))}</a></li>" for _ in range(rng.randint(1, 8)))
+            return rng.choice((items, f"<ul>{items}</ul>"))
         if kind == "{form}":
             return f"<label>{words(1, 3)}</label><input><p>{words(2, 9)}</p>"
         if kind == "{comments}":

@@ -77,6 +77,7 @@ def train_page_model(pages: list[str], rounds: int = 4, rate: float = 0.3) -> Pa
     """Learn from pages that mark their article with a ``data-content`` attribute, by the gradient of their
     likelihood: what the labels say, less what the messages expect."""
     model, seen = PageModel(), defaultdict(lambda: 1.0)
+    model.clues["tag #page"] = -2.0  # given, not learned: most pages hold more than their article
     read = [(nodes, clues(nodes), is_content(nodes)) for nodes in (PageTree(page).nodes for page in pages)]
     for _ in range(rounds):
         for nodes, known, labels in read:

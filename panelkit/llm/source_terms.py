@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.settle import settle
 
 SHARD_BYTES = 4 << 20
-HELD_ROWS = 1_000_000  # a task adds up its shards until it has so many counts
+HELD_ROWS = 400_000  # a task adds up its shards until it has so many counts
 COUNTED = "lang string, source string, term string, n long, docs long"
 #: Each byte as it counts in a term: letters in lower case, bytes of other characters as they are, 0 for the rest.
 FOLDED = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
