@@ -28,8 +28,8 @@ def test_stages_pass_on_what_they_should(spark, tmp_path):
     passage = prose(rng, 80)
     texts = list(enumerate(clean))
     texts += [(40, clean[0]), (41, clean[1] + " tail"), (2, clean[2]), (None, prose(rng, 90)), (42, None), (43, ""), (44, "few words")]
-    short = " ".join(rng.choice("abdeil") + rng.choice("mnorstu") for _ in range(60))  # sixty words in 179 bytes
-    texts += [(48, f"{prose(rng, 70)} {short}"), (49, f"{short} {prose(rng, 70)}")]
+    short, few = (" ".join("".join(rng.choices("abdeilmnorstu", k=size)) for _ in range(n)) for size, n in ((4, 60), (6, 44)))
+    texts += [(48, f"{prose(rng, 70)} {short}"), (49, f"{short} {prose(rng, 70)}"), (50, f"{few} {prose(rng, 70)}"), (51, f"{prose(rng, 70)} {few}")]
     texts += [(45, f"{prose(rng, 70)} {passage}"), (46, f"{passage} {prose(rng, 70)}"), (47, prose(rng, 20_000))]
     docs, seen = table(spark, texts), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -40,12 +40,13 @@ def test_stages_pass_on_what_they_should(spark, tmp_path):
         seen[name] = docs.collect()
 
     ids = {name: sorted(r.doc_id for r in rows if r.doc_id is not None) for name, rows in seen.items()}
-    assert ids["quality rules"] == sorted([*range(42), 2, *range(45, 50)])
-    assert ids["near duplicates"] == ids["repeated passages"] == [*range(40), *range(45, 50)]
+    assert ids["quality rules"] == sorted([*range(42), 2, *range(45, 52)])
+    assert ids["near duplicates"] == ids["repeated passages"] == [*range(40), *range(45, 52)]
     after = {r.doc_id: r for r in seen["repeated passages"]}
     assert all(after[i].text == clean[i] for i in range(40)) and after[0].kept == "mine"
     assert passage[50:-50] not in after[45].text + after[46].text
     assert short[5:-5] not in after[48].text + after[49].text
+    assert few in after[50].text and few in after[51].text  # as long, but only 44 words
     words = sum(len(r.text.split()) for r in seen["repeated passages"])
     assert sum(len(r.text.split()) for r in seen["source mix"]) == pytest.approx(words, abs=2)
     assert {r.doc_id for r in seen["packing"]} == {*ids["source mix"], None}
