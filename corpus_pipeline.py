@@ -47,8 +47,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut out passages of fifty words or more that the corpus repeats. Fifty words of two letters take 150 bytes."""
-    return with_ids(lambda docs: remove_repeated_passages(docs, width=150, min_words=50), docs)
+    """Cut out passages of fifty words or more, and of 250 bytes or more, that the corpus repeats."""
+    return with_ids(lambda docs: remove_repeated_passages(docs, width=250, min_words=50), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
