@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import measures, word_codes
 from panelkit.llm.mixing import draw_shard, mix_sources, mixed_documents, share_targets
 from panelkit.llm.near_duplicates import near_duplicates, word_grams
-from panelkit.llm.neighbours import nearest_neighbours
+from panelkit.llm.neighbours import Cells, ProjectedIndex, nearest_neighbours, project, unit_rows
 from panelkit.llm.packing import Limits, pack_documents
 from panelkit.llm.page_layouts import labelled_pages
 from panelkit.llm.page_text import default_model, extract_pages, is_content
@@ -250,6 +250,49 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def clustered(n):
+    rng = np.random.default_rng(8)
+    return rng.normal(size=(40, 32))[rng.integers(0, 40, n)] + 0.1 * rng.normal(size=(n, 32))
+
+
+def test_clustered_vectors_are_searched_in_part():
+    data = clustered(8000)
+    index, unit = ProjectedIndex(np.arange(8000), data, 5, 0.99), unit_rows(data)
+    hits = 0
+    for q in range(0, 8000, 80):
+        nearest = np.argsort(-(unit @ unit[q]))[1:6]
+        hits += len({i for _, i in index.search(q, data[q])} & set(nearest.tolist()))
+    assert hits >= 0.95 * 500 and index.verified < 0.1 * 100 * 8000
+
+
+def test_cells_cover_the_space_and_few_are_reached():
+    points = project(unit_rows(clustered(6000)))
+    cells = Cells(points[:2000], 16)
+    own = cells.of(points)
+    assert len(cells.low) == 16 and set(own) == set(range(16))
+    assert all(c in cells.within(p, 0.0) for p, c in zip(points[::50], own[::50]))
+    assert np.mean([len(cells.within(p, 20 * 0.02)) for p in points[::50]]) < 8
+    assert Cells(points[:0], 4).of(points).max() == 0 and len(Cells(np.ones((50, 8)), 4).low) == 1
+
+
+def test_neighbours_across_cells_and_copies(spark):
+    """Clusters that cells divide, and one vector that makes up a third of all rows."""
+    data = clustered(3000)
+    data[2000:] = data[3]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id % 50 = 3")
+    got = {}
+    for r in nearest_neighbours(vectors, queries, part_rows=300).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got[3] == [2000, 2001, 2002, 2003, 2004] and got[2003] == [3, 2000, 2001, 2002, 2004]
+    unit, hits = unit_rows(data), 0
+    for q, near in got.items():
+        score = np.round(unit @ unit[q], 12)
+        score[q] = -2
+        hits += len(set(near) & set(np.lexsort((np.arange(3000), -score))[:5].tolist()))
+    assert len(got) == 60 and hits >= 0.95 * 300
+
+
 def test_parallel_vectors_tie_by_id(spark):
     rows = [(i, [0.3 * (i % 7 + 1), 0.1 * (i % 7 + 1), -0.7 * (i % 7 + 1)]) for i in range(40)] + [(50, [1.0, 0.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
