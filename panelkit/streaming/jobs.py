@@ -66,10 +66,10 @@ def stream_inspections(spark: SparkSession, base_dir: str, secret: str | None =
 
 def _upsert_stream(updates: DataFrame, finish, root: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(finish(batch), batch_id, f"{root}/table")
+        upsert_batch(finish(batch), batch_id, f"{root}/merged/table")
 
     _run(updates.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{root}/checkpoint"))
+         .option("checkpointLocation", f"{root}/merged/checkpoint"))
 
 
 def stream_milk_first(spark: SparkSession, base_dir: str, secret: str | None = None,
@@ -90,7 +90,7 @@ def stream_milk_first(spark: SparkSession, base_dir: str, secret: str | None = N
                             F.col("jahr").alias("year"), parse_numeric("milch_kg").alias("milk"))
 
     _upsert_stream(first, finish, root)
-    return read_upsert_table(spark, f"{root}/table")
+    return read_upsert_table(spark, f"{root}/merged/table")
 
 
 def stream_crop_hectares(spark: SparkSession, base_dir: str, secret: str | None = None,
@@ -124,4 +124,4 @@ def stream_crop_hectares(spark: SparkSession, base_dir: str, secret: str | None
                             F.col(YR).alias("year"), *cells)
 
     _upsert_stream(running, finish, root)
-    return read_upsert_table(spark, f"{root}/table")
+    return read_upsert_table(spark, f"{root}/merged/table")

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from conftest import TEST_KEY, data_dir
 from panelkit.plans import stage_jobs
 from panelkit.streaming import jobs
-from panelkit.streaming.upsert import read_upsert_table, upsert_batch
+from panelkit.streaming.upsert import current_folders, folder_rows, read_upsert_table, upsert_batch
 
 
 def rows(df):
@@ -71,3 +71,22 @@ def test_upsert_writes_only_the_batch_and_replays_safely(spark, tmp_path):
         upsert_batch(spark.createDataFrame(batch, "ID string, v int"), number, table)
     assert spark.read.parquet(table).count() == 4
     assert {tuple(r) for r in read_upsert_table(spark, table).collect()} == {("a", 1), ("b", None), ("c", 3)}
+
+
+def test_old_batches_are_merged(spark, tmp_path):
+    """Every batch changes one of five keys; batch 7 is replayed after a failure, and batch 11 was never written."""
+    table, expected = str(tmp_path / "table"), {}
+    for number in [*range(8), 7, 8, 9, 10, *range(12, 19)]:
+        key = "abcde"[number % 5]
+        expected[key] = number
+        upsert_batch(spark.createDataFrame([(key, number)], "ID string, v int"), number, table)
+        if number in (2, 3, 10, 12, 18):
+            assert {r.ID: r.v for r in read_upsert_table(spark, table).collect()} == expected
+    read = {r.batch for r in folder_rows(spark, table).select("batch").distinct().collect()}
+    assert read == {15, 16, 17, 18}
+
+
+def test_few_folders_cover_many_batches():
+    assert current_folders(range(16)) == [15] and current_folders([]) == []
+    assert current_folders(range(23)) == [22, 21, 20, 19, 15]
+    assert max(len(current_folders(range(n))) for n in range(1, 1025)) == 15
