@@ -101,12 +101,13 @@ def group_split(
     seed: int,
     group: str = "farm",
     theme_column: str = "theme",
+    groups: Sequence[str] = (),
 ) -> GroupSplit:
     """Split one theme's complete rows into train and test by group.
 
-    Keeps the rows of ``theme`` that have a value in the group and all predictors, then goes on as
-    :func:`split_groups`, which reads them several times.
+    Keeps the rows of ``theme`` that have a value in the group, all predictors and the further columns
+    ``groups``, then goes on as :func:`split_groups`, which reads them several times.
     """
-    cols = list(dict.fromkeys([group, *predictors]))
+    cols = list(dict.fromkeys([group, *predictors, *groups]))
     rows = df.where(F.col(theme_column) == F.lit(theme)).select(*[F.col(f"`{c}`") for c in cols])
     return split_groups(complete_cases(rows), group, fraction, seed)

@@ -10,7 +10,7 @@ partitioning of the inspection side through the whole chain and shuffles each so
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +111,11 @@ def prepare_inspections(inspections: DataFrame, secret: str, min_year: int = con
 # Farm register and nutrient flows
 # ---------------------------------------------------------------------------------------------------------
 
-def structure_frame(structure: DataFrame) -> DataFrame:
-    """Cleaned register rows: the 15 attributes, keyed by ``_fid``, ``_yr`` and the cantonal message ``_kt``."""
+def structure_frame(structure: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Cleaned register rows: the 15 attributes, keyed by ``_fid``, ``_yr`` and the cantonal message ``_kt``.
+
+    The columns ``further`` follow as they are.
+    """
     require_columns(structure, config.REQUIRED_COLUMNS["farm_structure"], "farm_structure")
     cols = [
         F.col("bbs_id").alias(FID),
@@ -127,7 +130,7 @@ def structure_frame(structure: DataFrame) -> DataFrame:
     for src, dst in config.STRUCTURE_YEARS.items():
         attrs[dst] = sentinel_to_null(parse_integer(src))
     attrs["structures"] = combine_flags(*config.STRUCTURE_FLAGS)
-    return structure.select(*cols, *[attrs[c].alias(c) for c in config.STRUCTURE_OUTPUT])
+    return structure.select(*cols, *[attrs[c].alias(c) for c in config.STRUCTURE_OUTPUT], *[F.col(f"`{c}`") for c in further])
 
 
 def prepare_structure(structure: DataFrame, secret: str) -> DataFrame:
@@ -140,26 +143,32 @@ def prepare_structure(structure: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def nutrients_frame(nutrients: DataFrame) -> DataFrame:
-    """Nutrient measures renamed, keyed by the cantonal message ``_kt`` (``<kt_id_b>_<jahr>``)."""
+def nutrients_frame(nutrients: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Nutrient measures renamed, keyed by the cantonal message ``_kt`` (``<kt_id_b>_<jahr>``), then the columns
+    ``further`` as they are."""
     require_columns(nutrients, config.REQUIRED_COLUMNS["nutrient_flows"], "nutrient_flows")
     return nutrients.select(
         composite_key("kt_id_b", "jahr").alias(KT),
         *[F.col(src).cast("double").alias(dst) for src, dst in config.NUTRIENT_MEASURES.items()],
+        *[F.col(f"`{c}`") for c in further],
     )
 
 
-def structure_with_nutrients(structure: DataFrame, nutrients: DataFrame) -> DataFrame:
+def structure_with_nutrients(
+    structure: DataFrame, nutrients: DataFrame, further: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Register rows left-joined to their nutrient rows through the cantonal key, measures zero-filled.
 
     Register rows without a cantonal id have no nutrient rows. They are led around the join, where all of a
-    year would meet in one task.
+    year would meet in one task. Of the ``further`` nutrient columns, numbers are zero-filled too.
     """
-    measures = list(config.NUTRIENT_MEASURES.values())
+    of_register, of_nutrients = ((further or {}).get(name, ()) for name in ("farm_structure", "nutrient_flows"))
     named = clean_text("kt_id_b").isNotNull()
-    joined = structure_frame(structure.where(named)).join(nutrients_frame(nutrients), [KT], "left")
-    alone = structure_frame(structure.where(~named)).select("*", *[F.lit(0.0).alias(name) for name in measures])
-    return joined.unionByName(alone).fillna(0.0, subset=measures).drop(KT)
+    measures = nutrients_frame(nutrients, of_nutrients)
+    joined = structure_frame(structure.where(named), of_register).join(measures, [KT], "left")
+    alone = structure_frame(structure.where(~named), of_register)
+    filled = [c for c in measures.columns if c != KT]
+    return joined.unionByName(alone, allowMissingColumns=True).fillna(0.0, subset=filled).drop(KT)
 
 
 def attach_nutrients(structure: DataFrame, nutrients: DataFrame, secret: str) -> DataFrame:
@@ -283,8 +292,24 @@ PANEL_COLUMNS = (
 )
 
 
+def check_further(further: Mapping[str, Sequence[str]]) -> None:
+    """Fail on ``further`` columns that would show raw ids beside the pseudonyms, or whose names are taken."""
+    unknown = sorted(set(further) - {"farm_structure", "nutrient_flows"})
+    if unknown:
+        raise ValueError(f"further columns come from farm_structure and nutrient_flows, not from {unknown}")
+    names = [c.lower() for columns in further.values() for c in columns]
+    keys = sorted({"bbs_id", "kt_id_b", "jahr"} & set(names))
+    if keys:
+        raise ValueError(f"{keys} identify farms and stay out of the panel")
+    taken = [*names, *(c.lower() for c in (*PANEL_COLUMNS, FID, YR, KT))]
+    clashing = sorted({c for c in names if taken.count(c) > 1})
+    if clashing:
+        raise ValueError(f"the panel would have several columns named {clashing}")
+
+
 def panel_frame(
-    tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_MIN_YEAR, known_farms: bool = False
+    tables: Mapping[str, DataFrame], min_year: int = config.DEFAULT_MIN_YEAR, known_farms: bool = False,
+    further: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """The panel with raw keys (``_fid``, ``_yr``) in place of pseudonyms, for results that show neither;
     with ``known_farms`` only its records that have a farm id.
@@ -295,7 +320,7 @@ def panel_frame(
     sources = sources_since(tables, min_year)
 
     def attach_all(frame: DataFrame) -> DataFrame:
-        register = structure_with_nutrients(sources["farm_structure"], sources["nutrient_flows"])
+        register = structure_with_nutrients(sources["farm_structure"], sources["nutrient_flows"], further)
         frame = frame.join(register, KEYS, "left")
         frame = attach_milk(frame, sources["milk_deliveries"])
         frame = attach_area(frame, sources["land_area"])
@@ -307,11 +332,16 @@ def panel_frame(
 
 
 def assemble_panel(
-    tables: Mapping[str, DataFrame], secret: str, min_year: int = config.DEFAULT_MIN_YEAR
+    tables: Mapping[str, DataFrame], secret: str, min_year: int = config.DEFAULT_MIN_YEAR,
+    further: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """The complete panel: inspection records with register, nutrient, milk, area, crop and animal data.
 
     ``tables`` maps the eight extract names to DataFrames (``milk_deliveries`` with ``_ordinal``); the
-    result has 76 columns.
+    result has 76 columns. ``further`` names more columns of ``farm_structure`` and ``nutrient_flows``, which
+    follow under their own names.
     """
-    return with_pseudonyms(panel_frame(tables, min_year), secret).select(*PANEL_COLUMNS)
+    further = further or {}
+    check_further(further)
+    frame = with_pseudonyms(panel_frame(tables, min_year, further=further), secret)
+    return frame.select(*PANEL_COLUMNS, *[F.col(f"`{c}`") for columns in further.values() for c in columns])

@@ -43,9 +43,13 @@ def panel_split(spark: SparkSession, base_dir: str, secret: str | None = None, t
 
 def group_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                     theme: str = config.DEFAULT_THEME, predictors: Sequence[str] = config.DEFAULT_PREDICTORS,
-                    fraction: float = config.DEFAULT_FRACTION, seed: int = config.DEFAULT_SEED) -> DataFrame:
-    """One theme's complete panel rows with ``is_train``; no farm is on both sides."""
-    return panel_split(spark, base_dir, secret, theme, predictors, fraction, seed).original
+                    fraction: float = config.DEFAULT_FRACTION, seed: int = config.DEFAULT_SEED,
+                    groups: Sequence[str] = ()) -> DataFrame:
+    """One theme's complete panel rows with ``is_train``; no farm is on both sides.
+
+    ``groups`` names further columns to keep, for example to compare results by canton. They don't steer the draw.
+    """
+    return panel_split(spark, base_dir, secret, theme, [*predictors, *groups], fraction, seed).original
 
 
 def stratified_split_job(spark: SparkSession, base_dir: str, secret: str | None = None,

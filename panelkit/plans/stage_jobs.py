@@ -6,7 +6,7 @@ The key for pseudonyms comes from ``secret`` or, when that is omitted, from the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,10 +93,11 @@ def attach_animals_job(spark: SparkSession, base_dir: str, secret: str | None =
 
 
 def assemble_panel_job(spark: SparkSession, base_dir: str, secret: str | None = None,
-                       min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
-    """The complete 76-column panel."""
+                       min_year: int = config.DEFAULT_MIN_YEAR,
+                       further: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The complete 76-column panel, and the ``further`` register and nutrient columns."""
     key = resolve_secret(secret, spark=spark)
-    return panel.assemble_panel(load_tables(spark, base_dir), key, min_year)
+    return panel.assemble_panel(load_tables(spark, base_dir), key, min_year, further)
 
 
 def milk_by_farm_year_job(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
@@ -155,9 +156,13 @@ def save_panel_job(spark: SparkSession, base_dir: str, secret: str | None = None
 
 
 def panel_from_extracts(spark: SparkSession, paths: Mapping[str, str], secret: str | None = None,
-                        min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
-    """The complete panel from the original delimited extracts, each at its path in ``paths``."""
-    return panel.assemble_panel(read_extracts(spark, paths), resolve_secret(secret, spark=spark), min_year)
+                        min_year: int = config.DEFAULT_MIN_YEAR,
+                        further: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The complete panel from the original delimited extracts, each at its path in ``paths``.
+
+    ``further`` names more register and nutrient columns to keep, by their folded headers.
+    """
+    return panel.assemble_panel(read_extracts(spark, paths), resolve_secret(secret, spark=spark), min_year, further)
 
 
 # ---- equivalent SQL (DuckDB) ------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import TEST_KEY, data_dir
@@ -97,11 +98,31 @@ def test_panel_has_no_raw_identifier(spark):
 
 
 def test_panel_fails_on_a_missing_required_column(spark):
-    import pytest
-
     from panelkit.operators.columns import MissingColumnError
 
     tables = golden_tables(spark)
     tables["land_area"] = tables["land_area"].drop("andere_elemente")
     with pytest.raises(MissingColumnError):
         panel.assemble_panel(tables, TEST_KEY)
+
+
+def test_further_source_columns_follow_the_panel(spark):
+    """Register values stay as they are; numbers of the nutrient extract are 0 where a farm has no nutrient row."""
+    tables = golden_tables(spark)
+    tables["farm_structure"] = tables["farm_structure"].withColumn("Language region", F.when(F.col("bbs_id") == 1001, "de"))
+    tables["nutrient_flows"] = tables["nutrient_flows"].withColumn("trips", F.lit(4))
+    further = {"farm_structure": ["Language region"], "nutrient_flows": ["trips", "kanton"]}
+    out = panel.assemble_panel(tables, TEST_KEY, 2019, further)
+    assert out.columns == [*panel.PANEL_COLUMNS, "Language region", "trips", "kanton"]
+    got = {r.farm: tuple(r)[-3:] for r in out.collect()}
+    assert got == {h("1001"): ("de", 4, "BE"), h("1002"): (None, 0, None), h("1003"): (None, None, None)}
+    assert out.drop("Language region", "trips", "kanton").exceptAll(panel.assemble_panel(tables, TEST_KEY, 2019)).isEmpty()
+
+
+@pytest.mark.parametrize("further", [
+    {"farm_structure": ["BBS_ID"]}, {"nutrient_flows": ["kt_id_b"]}, {"farm_structure": ["x"], "nutrient_flows": ["X"]},
+    {"farm_structure": ["LN"]}, {"land_area": ["zone"]},
+])
+def test_further_columns_show_no_ids_and_clash_with_none(further):
+    with pytest.raises(ValueError):
+        panel.check_further(further)

@@ -27,6 +27,13 @@ def test_group_split_counts_and_disjoint(spark):
     assert len(tf) == 8 and len(sf) == 3 and not tf & sf and "f12" not in tf | sf
 
 
+def test_group_split_keeps_named_groups(spark):
+    s = group_split(split_input(spark), "A", ["p1"], 0.8, seed=7, groups=["result", "p1"])
+    plain = group_split(split_input(spark), "A", ["p1"], 0.8, seed=7)
+    assert s.kept_columns == ["farm", "p1", "result"]
+    assert s.train.drop("result").exceptAll(plain.train).isEmpty() and s.train.count() == plain.train.count()
+
+
 def test_group_split_same_seed_same_split(spark):
     df = split_input(spark)
     a = {r.farm for r in group_split(df, "A", ["p1"], 0.8, seed=3).train.collect()}
