@@ -18,7 +18,7 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 BLANKS = " \t\n\x0b\f\r"
 
 # A leading calendar date written year-month-day with '-' or '/' (the same separator twice).
-DATE_PATTERN = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})"
+DATE_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}"
 
 # Flag texts read as booleans; anything else is unknown.
 TRUE_TOKENS = ("T", "TRUE", "true", "True")
@@ -44,7 +44,7 @@ def parse_numeric(c: Column | str) -> Column:
 
     ``1'234.50`` gives 1234.5; ``k.A.``, ``n/a``, ``-``, empty text or any other text gives null.
     """
-    s = F.regexp_replace(F.btrim(_col(c), F.lit(BLANKS)), "'", "")
+    s = F.replace(F.btrim(_col(c), F.lit(BLANKS)), F.lit("'"), F.lit(""))
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
@@ -64,12 +64,8 @@ def parse_date(c: Column | str) -> Column:
 
     Characters after the day (a time, say) are ignored; other layouts such as ``04.03.2021`` give null.
     """
-    t = F.trim(_col(c))
-    y = F.regexp_extract(t, DATE_PATTERN, 1)
-    m = F.regexp_extract(t, DATE_PATTERN, 3)
-    d = F.regexp_extract(t, DATE_PATTERN, 4)
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    day = F.regexp_extract(F.trim(_col(c)), DATE_PATTERN, 0)
+    return F.translate(day, "/", "-").try_cast("date")
 
 
 def binarize_outcome(c: Column | str) -> Column:
@@ -115,8 +111,4 @@ def share_of_total(x: Column | str, total: Column | str, scale: float = 100.0) -
     gives NaN, so the job never fails or silently drops a division by zero.
     """
     x, total = _col(x), _col(total)
-    inf = F.lit(float("inf"))
-    by_zero = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        F.when(F.isnan(x) | (x == 0), F.lit(float("nan"))).when(x > 0, inf).otherwise(-inf)
-    )
-    return F.when(total == 0, by_zero).otherwise((x / total) * F.lit(scale))
+    return F.when(total == 0, x * F.lit(float("inf"))).otherwise((x / total) * F.lit(scale))

@@ -74,25 +74,14 @@ def pivot_sum(
     One ``groupBy`` with two conditional aggregates per category: both are partial aggregates, so a hot
     id is pre-reduced on the map side and the job shuffles once.
     """
-    rename = dict(rename or {})
-    value = F.col(values_col)
-    slots = []
-    for i, cat in enumerate(categories):
-        slots += [F.lit(cat), F.lit(i)]
     # The category's position, looked up once per row; each aggregate then compares one integer.
-    idx = F.try_element_at(F.create_map(*slots), F.col(names_col))
-    aggs = []
-    for i in range(len(categories)):
-        hit = idx == F.lit(i)
-        aggs.append(F.sum(F.when(hit, value)).alias(f"__s_{i}"))
-        aggs.append(F.max(F.when(hit, value.isNull())).alias(f"__n_{i}"))
-    grouped = df.groupBy(*id_cols).agg(*aggs)
-    out = []
-    for i, cat in enumerate(categories):
-        s, n = F.col(f"__s_{i}"), F.col(f"__n_{i}")
-        out.append(
-            F.when(F.coalesce(n, F.lit(False)), F.lit(None).cast("double"))
-            .otherwise(F.coalesce(s.cast("double"), F.lit(0.0)))
-            .alias(rename.get(cat, cat))
-        )
-    return grouped.select(*id_cols, *out)
+    position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col(names_col))
+    cells = df.select(*id_cols, position.alias("__at"), F.col(values_col).alias("__value"))
+    sums = [
+        F.expr(
+            f"if(coalesce(max(__at = {at} AND __value IS NULL), false), NULL,"
+            f" coalesce(cast(sum(if(__at = {at}, __value, NULL)) AS double), 0D))"
+        ).alias((rename or {}).get(category, category))
+        for at, category in enumerate(categories, 1)
+    ]
+    return cells.groupBy(*id_cols).agg(*sums)

@@ -85,12 +85,10 @@ def enrich_known_farms(frame: DataFrame, attach: Callable[[DataFrame], DataFrame
     Records without an id match nothing, but all of them would meet in one task of every join. They get
     what an unmatched record gets: null measures, and no milk.
     """
-    known = attach(frame.where(F.col(FID).isNotNull()))
-    added = [
-        F.lit(0.0 if name == "milk" else None).cast(kind).alias(name)
-        for name, kind in known.dtypes if name not in frame.columns
-    ]
-    return known.unionByName(frame.where(F.col(FID).isNull()).select("*", *added))
+    known, others = attach(frame.where(F.col(FID).isNotNull())), frame.where(F.col(FID).isNull())
+    if "milk" in known.columns:
+        others = others.withColumn("milk", F.lit(0.0))
+    return known.unionByName(others, allowMissingColumns=True)
 
 
 def with_pseudonyms(frame: DataFrame, secret: str, farm: bool = True) -> DataFrame:

@@ -22,11 +22,11 @@ from panelkit.sources.extracts import read_extracts
 from panelkit.sources.tables import read_table, write_panel
 
 
-def load_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The eight extracts; milk deliveries carry their file order."""
+def load_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The extracts ``names``, or all eight; milk deliveries carry their file order."""
     return {
         name: read_table(spark, base_dir, name, file_order=(name == "milk_deliveries"))
-        for name in config.TABLES
+        for name in names or config.TABLES
     }
 
 
@@ -46,13 +46,13 @@ def prepare_structure_job(spark: SparkSession, base_dir: str, secret: str | None
 def attach_nutrients_job(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Register rows with nutrient deliveries and balances through the cantonal id."""
     key = resolve_secret(secret, spark=spark)
-    t = load_tables(spark, base_dir)
+    t = load_tables(spark, base_dir, "farm_structure", "nutrient_flows")
     return panel.attach_nutrients(t["farm_structure"], t["nutrient_flows"], key)
 
 
-def _inspection_stage(spark, base_dir, secret, min_year, attach, columns):
+def _inspection_stage(spark, base_dir, secret, min_year, sources, attach, columns):
     key = resolve_secret(secret, spark=spark)
-    t = load_tables(spark, base_dir)
+    t = load_tables(spark, base_dir, "inspections", *sources)
     frame = panel.inspections_frame(t["inspections"], min_year)
     frame = panel.enrich_known_farms(frame, lambda known: attach(known, panel.sources_since(t, min_year)))
     return panel.with_pseudonyms(frame, key).select(*panel.INSPECTION_OUTPUT, *columns)
@@ -61,14 +61,14 @@ def _inspection_stage(spark, base_dir, secret, min_year, attach, columns):
 def attach_milk_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                     min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Inspection records with the farm-year's first milk quantity (0 when none)."""
-    return _inspection_stage(spark, base_dir, secret, min_year,
+    return _inspection_stage(spark, base_dir, secret, min_year, ["milk_deliveries"],
                              lambda f, t: panel.attach_milk(f, t["milk_deliveries"]), ["milk"])
 
 
 def attach_area_job(spark: SparkSession, base_dir: str, secret: str | None = None,
                     min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Inspection records with land-use shares in per cent."""
-    return _inspection_stage(spark, base_dir, secret, min_year,
+    return _inspection_stage(spark, base_dir, secret, min_year, ["land_area"],
                              lambda f, t: panel.attach_area(f, t["land_area"]), list(config.AREA_SHARES.values()))
 
 
@@ -76,7 +76,7 @@ def attach_crop_shares_job(spark: SparkSession, base_dir: str, secret: str | Non
                            min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Inspection records with farmland ``LN`` and each crop group's share of it."""
     return _inspection_stage(
-        spark, base_dir, secret, min_year,
+        spark, base_dir, secret, min_year, ["farm_structure", "crop_areas"],
         lambda f, t: panel.attach_crop_shares(f, t["farm_structure"], t["crop_areas"]),
         ["LN", *config.CROP_GROUPS.values()],
     )
@@ -86,7 +86,7 @@ def attach_animals_job(spark: SparkSession, base_dir: str, secret: str | None =
                        min_year: int = config.DEFAULT_MIN_YEAR) -> DataFrame:
     """Inspection records with livestock shares in per cent from both extracts."""
     return _inspection_stage(
-        spark, base_dir, secret, min_year,
+        spark, base_dir, secret, min_year, ["animals_yearround", "animals_summering"],
         lambda f, t: panel.attach_animals(f, t["animals_yearround"], t["animals_summering"]),
         list(config.ANIMAL_SHARES.values()),
     )
@@ -119,7 +119,7 @@ def crop_hectares_wide_job(spark: SparkSession, base_dir: str, secret: str | Non
 def animals_stacked_job(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Both livestock extracts as one table of per-cent shares keyed by farm-year."""
     key = resolve_secret(secret, spark=spark)
-    t = load_tables(spark, base_dir)
+    t = load_tables(spark, base_dir, "animals_yearround", "animals_summering")
     stacked = panel.animals_frame(t["animals_yearround"], t["animals_summering"])
     return stacked.select(panel.farm_year_id(FID, YR, key).alias("ID"), F.col(FID).alias("farm_id"),
                           F.col(YR).alias("year"), *config.ANIMAL_SHARES.values())
@@ -128,7 +128,7 @@ def animals_stacked_job(spark: SparkSession, base_dir: str, secret: str | None =
 def crop_shares_by_farm_year_job(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Each register farm-year's crop-group shares of its farmland, independent of inspections."""
     key = resolve_secret(secret, spark=spark)
-    t = load_tables(spark, base_dir)
+    t = load_tables(spark, base_dir, "farm_structure", "crop_areas")
     register = panel.structure_frame(t["farm_structure"]).select(FID, YR, "LN")
     shares = panel.add_crop_shares(register, panel.crop_hectares_frame(t["crop_areas"]))
     return shares.select(panel.farm_year_id(FID, YR, key).alias("ID"), "LN", *config.CROP_GROUPS.values())

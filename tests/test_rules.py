@@ -44,9 +44,10 @@ def test_sentinel(spark):
 
 def test_parse_date(spark):
     raw = ["2021-03-04", "2021/3/4", "2021-03-04 10:15", "2021-03-04 ", "04.03.2021", "", "2021-02-30",
-           "2021-03/04", None, "2020-02-29"]
+           "2021-03/04", None, "2020-02-29", "2021-3-045", "2021-13-01", "2021-03-04T", "0000-01-01", "21-03-04"]
     got = values(spark, [(r,) for r in raw], "x string", clean.parse_date("x").cast("string"))
-    assert got == ["2021-03-04", "2021-03-04", "2021-03-04", "2021-03-04", None, None, None, None, None, "2020-02-29"]
+    assert got == ["2021-03-04", "2021-03-04", "2021-03-04", "2021-03-04", None, None, None, None, None, "2020-02-29",
+                   "2021-03-04", None, "2021-03-04", "0000-01-01", None]
 
 
 def test_outcome_and_labels(spark):
