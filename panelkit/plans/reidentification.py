@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit import config
@@ -13,26 +13,34 @@ from panelkit.sources.tables import read_table
 ATTRIBUTES = ("canton", "zone", "farmType", "legalForm", "farmerBirthYear", "foundingYear")
 
 
+def some_farms(rows: DataFrame, cell: list[str], most: int) -> DataFrame:
+    """``rows`` of the first ``most`` different farms of each ``cell``, numbered from 1 in ``place``."""
+    place = F.dense_rank().over(Window.partitionBy(*cell).orderBy(FID))
+    return rows.withColumn("place", place).where(F.col("place") <= most)
+
+
 def combination_risk(farms: DataFrame, k: int, attributes: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
     """Per year and non-empty subset of ``attributes``: farms, unique_farms and farms_below_k.
 
     ``farms`` has ``_fid``, ``_yr`` and the attributes; null counts as a value. A farm with several rows a
-    year has several combinations and counts once, by its rarest. Only combinations that few farms share
-    are joined back to their farms.
+    year has several combinations and counts once, by its rarest. A combination that k farms share exposes none
+    of them, however many more there are, so no more than k farms of each are carried on.
     """
     def included(i: int):
         return F.col("subset").bitwiseAND(1 << i) != 0
 
+    enough = max(k, 2)
     combination = F.struct(*[F.when(included(i), F.col(name)).alias(name) for i, name in enumerate(attributes)])
     held = (
-        farms.select(*KEYS, *attributes).distinct()
+        some_farms(farms.select(*KEYS, *attributes), [YR, *attributes], enough)
         .withColumn("subset", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(attributes) - 1))))
-        .select(*KEYS, "subset", combination.alias("combination")).distinct()
+        .select(*KEYS, "subset", combination.alias("combination"))
     )
     cell = [YR, "subset", "combination"]
-    rare = held.groupBy(*cell).agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") < max(k, 2))
     exposed = (
-        held.join(rare, cell).groupBy(YR, "subset", FID).agg(F.min("sharing").alias("sharing"))
+        some_farms(held, cell, enough).withColumn("sharing", F.max("place").over(Window.partitionBy(*cell)))
+        .where(F.col("sharing") < enough)
+        .groupBy(YR, "subset", FID).agg(F.min("sharing").alias("sharing"))
         .groupBy(YR, "subset").agg(
             F.count_if(F.col("sharing") == 1).alias("unique_farms"), F.count_if(F.col("sharing") < k).alias("farms_below_k"))
     )
@@ -52,5 +60,6 @@ def reidentification_risk_job(spark: SparkSession, base_dir: str, secret: str |
     inspected = panel.inspections_frame(read_table(spark, base_dir, "inspections"), min_year).select(*KEYS)
     register = read_table(spark, base_dir, "farm_structure").where(F.col("jahr") >= min_year)
     register = panel.structure_frame(register).select(*KEYS, *ATTRIBUTES)
-    farms = inspected.where(F.col(FID).isNotNull()).distinct().join(register, KEYS, "left")
+    # Sorted, as the register's files are far smaller than its rows in memory, where a broadcast would hold them.
+    farms = inspected.where(F.col(FID).isNotNull()).distinct().join(register.hint("merge"), KEYS, "left")
     return combination_risk(farms, k)

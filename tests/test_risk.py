@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from conftest import data_dir
 from panelkit import config
 from panelkit.plans import reports
-from panelkit.plans.reidentification import ATTRIBUTES, combination_risk
+from panelkit.plans.reidentification import ATTRIBUTES, combination_risk, reidentification_risk_job, some_farms
 from panelkit.plans.risk_drivers import CATEGORIES, MEASURES, driver_effects
 
 
@@ -105,3 +106,21 @@ def test_panel_quality_summary_counts_each_row_once(spark, tmp_path):
         "animals_yearround": (4, 2, 1, 0, 1),
         "animals_summering": (0, 0, 0, 0, 0),
     }
+
+
+def test_combination_risk_carries_few_farms_of_a_common_combination(spark):
+    """Made-up farms: 500 are alike and one differs in its canton."""
+    farms = spark.range(501).selectExpr(
+        "id AS _fid", "2020 AS _yr", "if(id = 0, 'x', 'y') AS canton", *[f"'a' AS {c}" for c in ATTRIBUTES[1:4]],
+        *[f"1970 AS {c}" for c in ATTRIBUTES[4:]])
+    assert some_farms(farms, ["_yr", "canton"], 5).count() == 6
+    for row in combination_risk(farms, k=5).collect():
+        exposed = 1 if "canton" in row.attributes else 0
+        assert (row.farms, row.unique_farms, row.farms_below_k) == (501, exposed, exposed)
+
+
+def test_reidentification_risk_plans_no_broadcast_of_farms(spark):
+    """The planner takes the rows for as small as their files, although each farm comes once per subset."""
+    plan = reidentification_risk_job(spark, data_dir("0.01"))._jdf.queryExecution().sparkPlan().toString()
+    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("subset" in line for line in broadcasts) and len(broadcasts) <= 1
