@@ -5,11 +5,14 @@ before it, every sixteenth the fifteen before it, and so on. A reader thus needs
 many batches there were, and each row is rewritten a few times at most. The batch number alone tells what a
 folder covers, so no list of folders can fall out of step with them. Replaying a batch after a failure replaces
 its folder and reads only earlier ones, so restarts never change or double the result.
+
+How rows of one key from several batches become one is up to the table: the latest may replace the others, or they may
+be summed up. A batch then needs nothing but its own rows, whatever came before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +45,22 @@ def folder_rows(spark: SparkSession, table: str, first: int = 0, before: int | N
     return rows.where(F.col("batch").isin(current_folders(batches)))
 
 
-def latest_rows(rows: DataFrame, key: str) -> DataFrame:
+def latest_rows(rows: DataFrame, key: str = "ID") -> DataFrame:
     """The row of the latest batch for each key."""
     values = [c for c in rows.columns if c not in (key, "batch")]
     return rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("_latest")).select(key, "_latest.*")
 
 
-def read_upsert_table(spark: SparkSession, table: str, key: str = "ID") -> DataFrame:
+def read_upsert_table(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame] = latest_rows) -> DataFrame:
     """The current rows of the table, one per key."""
-    return latest_rows(folder_rows(spark, table), key)
+    return merge(folder_rows(spark, table))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, key: str = "ID") -> None:
-    """Add ``batch`` (one row per key) to ``table``, where it replaces earlier rows of its keys."""
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, merge: Callable[[DataFrame], DataFrame] = latest_rows) -> None:
+    """Add ``batch`` (one row per key) to ``table``. ``merge`` makes one row of those that a key has in several batches;
+    it gets them with their ``batch`` and leaves that column out."""
     first = first_covered(batch_id)
     if first < batch_id:
         earlier = folder_rows(batch.sparkSession, table, first, batch_id)
-        batch = latest_rows(earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))), key)
+        batch = merge(earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))))
     batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

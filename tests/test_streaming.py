@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch jobs, and restarts change nothing."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import TEST_KEY, data_dir
 from panelkit.plans import stage_jobs
@@ -8,6 +9,11 @@ from panelkit.streaming import jobs
 from panelkit.streaming.upsert import current_folders, folder_rows, read_upsert_table, upsert_batch
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+
+
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -40,6 +46,16 @@ def test_stream_crop_hectares_equals_batch(spark, tmp_path):
     assert got == rows(jobs.stream_crop_hectares(spark, base, TEST_KEY, output=out))
 
 
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    split_extract(data_dir("0.001"), tmp_path / "data", "crop_areas", 6)
+    base = str(tmp_path / "data")
+    for size, batches in ((1, 6), (1 << 30, 1)):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", size)
+        got = rows(jobs.stream_crop_hectares(spark, base, TEST_KEY, output=f"{tmp_path}/out-{size}"))
+        assert got == rows(stage_jobs.crop_hectares_wide_job(spark, base, TEST_KEY))
+        assert len(list(tmp_path.glob(f"out-{size}/**/table/batch=*"))) == batches
+
+
 def test_stream_inspections_restart_keeps_rows_once(spark, tmp_path):
     split_extract(data_dir("0.001"), tmp_path / "data", "inspections", 3)
     base = str(tmp_path / "data")
