@@ -56,6 +56,13 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
         assert len(list(tmp_path.glob(f"out-{size}/**/table/batch=*"))) == batches
 
 
+def test_stream_milk_first_keeps_no_state_between_batches(spark, tmp_path):
+    """The table alone holds what earlier batches brought, so a batch writes no store of every farm-year."""
+    split_extract(data_dir("0.001"), tmp_path / "data", "milk_deliveries", 3)
+    jobs.stream_milk_first(spark, str(tmp_path / "data"), TEST_KEY, output=f"{tmp_path}/out")
+    assert list(tmp_path.glob("out/**/checkpoint/offsets/2")) and not list(tmp_path.glob("out/**/checkpoint/state"))
+
+
 def test_stream_inspections_restart_keeps_rows_once(spark, tmp_path):
     split_extract(data_dir("0.001"), tmp_path / "data", "inspections", 3)
     base = str(tmp_path / "data")
