@@ -8,6 +8,7 @@ deletes nothing.
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,17 +29,29 @@ def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
 
 
 def write_version(store: str, version: int, rows: DataFrame, taken_back: DataFrame) -> None:
-    """Add a version. A repeated write after a failure replaces its own folders only."""
-    rows.write.mode("overwrite").parquet(f"{store}/rows/version={version}")
-    taken_back.select("ID").write.mode("overwrite").parquet(f"{store}/taken_back/version={version}")
+    """Add a version. A repeated write after a failure replaces its own folders only.
+
+    Most of a row are its two hexadecimal pseudonyms, which Zstandard halves and Spark's default codec does not.
+    """
+    for df, name in ((rows, "rows"), (taken_back.select("ID"), "taken_back")):
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{store}/{name}/version={version}")
 
 
 def signatures(rows: DataFrame, count: str) -> DataFrame:
-    """Per ID, the number of its rows and a sum of their hashes, which no order of rows changes."""
+    """Per ID, the number of its rows and sums over them that no order of rows changes.
+
+    ``hash`` covers every value. ``plain`` leaves out finite doubles, whose weighted ``total`` and ``size`` stand beside it.
+    """
+    doubles = [c for c, kind in rows.dtypes if kind == "double"]
+    finite = {c: F.abs(c) < float("inf") for c in doubles}
     missing = F.array(*[F.col(c).isNull() for c in rows.columns])  # a hash passes over nulls, wherever they are
+    others = [F.when(finite[c], 0.0).otherwise(F.col(c)) if c in finite else F.col(c) for c in rows.columns]
+    terms = [F.when(finite[c], F.col(c) * weight).otherwise(0.0) for weight, c in enumerate(doubles, 1)]
+    total_hash = lambda *columns: F.sum(F.xxhash64(*columns, missing).cast("decimal(38, 0)"))
     return rows.groupBy("ID").agg(
         F.first("year").alias("year"), F.count(F.lit(1)).alias(count),
-        F.sum(F.xxhash64(*rows.columns, missing).cast("decimal(38, 0)")).alias("hash"))
+        total_hash(*rows.columns).alias("hash"), total_hash(*others).alias("plain"),
+        F.sum(reduce(Column.__add__, terms)).alias("total"), F.sum(reduce(Column.__add__, map(F.abs, terms))).alias("size"))
 
 
 def same_value(a: Column, b: Column, kind: str) -> Column:
@@ -62,14 +75,22 @@ def differing(before: DataFrame, after: DataFrame) -> DataFrame:
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """(ID, year, change, rows_before, rows_after) for each ID whose rows differ between two panels.
 
-    Only IDs whose hashes differ at equal counts are compared value by value.
+    Only IDs that may differ by no more than the order of a sum are compared value by value. Others with equal counts show
+    in their sums that they differ: doubles within the tolerance keep the totals as close, relative to their size.
     """
-    a, b = signatures(before, "rows_before"), signatures(after, "rows_after").withColumnsRenamed({"year": "_year", "hash": "_hash"})
+    a, b = signatures(before, "rows_before"), signatures(after, "rows_after")
+    b = b.withColumnsRenamed({c: f"_{c}" for c in ("year", "hash", "plain", "total", "size")})
+    size = F.col("size") + F.col("_size")
+    apart = (F.abs(F.col("total") - F.col("_total")) > 10 * TOLERANCE * size) & (size < float("inf"))  # ten: rounding in long sums
     both = a.join(b, "ID", "full").where(~F.col("hash").eqNullSafe(F.col("_hash"))).fillna(0, ["rows_before", "rows_after"])
-    both = both.select("ID", F.coalesce("year", "_year").alias("year"), "rows_before", "rows_after").checkpoint()
-    doubtful = both.where("rows_before = rows_after").select("ID")
+    both = both.select("ID", F.coalesce("year", "_year").alias("year"), "rows_before", "rows_after",
+                       ((F.col("rows_before") != F.col("rows_after")) | (F.col("plain") != F.col("_plain")) | apart).alias("sure")).checkpoint()
+    # Few as a rule. Read from files, their size is known, and Spark need not shuffle the panels to find their rows.
+    path = f"{shared_dir(before.sparkSession)}/panelkit/doubtful/{uuid4().hex}"
+    both.where("NOT sure").select("ID").write.parquet(path)
+    doubtful = before.sparkSession.read.parquet(path)
     real = differing(before.join(doubtful, "ID", "left_semi"), after.join(doubtful, "ID", "left_semi"))
-    found = both.where("rows_before <> rows_after").union(both.join(real, "ID", "left_semi"))
+    found = both.where("sure").union(both.join(real, "ID", "left_semi")).drop("sure")
     change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
     return found.select("ID", "year", change.alias("change"), "rows_before", "rows_after")
 
@@ -81,10 +102,15 @@ def save_first_version(store: str, rows: DataFrame) -> None:
 
 def update_panel(store: str, version: int, rows: DataFrame) -> DataFrame:
     """Add to ``store`` a version that equals the complete panel ``rows`` of a newer delivery, and list what changed
-    since ``version``, the last one."""
+    since ``version``, the last one.
+
+    The new rows are shuffled by ID once and kept so; hashing, comparing and selecting them then moves none again.
+    """
     spark = rows.sparkSession
     shared_dir(spark)
-    rows = rows.select(*panel.PANEL_COLUMNS).checkpoint()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.select(*panel.PANEL_COLUMNS).repartition(partitions, "ID").persist()
     log = changes(read_version(spark, store, version), rows).checkpoint()
     write_version(store, version + 1, rows.join(log, "ID", "left_semi"), log.where("rows_before > 0"))
+    rows.unpersist()
     return log

@@ -38,3 +38,19 @@ def test_only_differences_beyond_the_order_of_a_sum_count(spark):
     after = [("a", 1, 0.3, None), ("b", 1, nan, 1.0), ("c", 1, None, 5.0), ("d", 1, -inf, 1.0), ("e", 1, 3.0, 4.0), ("e", 1, 1.0, 2.000001)]
     a, b = (spark.createDataFrame(rows, "ID string, year int, x double, y double") for rows in (before, after))
     assert {r.ID for r in versions.changes(a, b).collect()} == {"c", "d", "e"}
+
+
+def test_rows_are_compared_only_where_sums_cannot_tell(spark, monkeypatch):
+    """Changed texts, missing values and clearly other numbers need no comparison; it moves whole rows."""
+    before = [("a", 1, "x", 0.1 + 0.2), ("b", 1, "x", 1.0), ("c", 1, "x", 1.0), ("d", 1, "x", 1.0), ("e", 1, "x", 1e300), ("f", 1, "x", 1.0)]
+    after = [("a", 1, "x", 0.3), ("b", 1, "y", 1.0), ("c", 1, "x", None), ("d", 1, "x", 1.001), ("e", 1, "x", float("inf")), ("f", 1, "x", 1.0 + 5e-9)]
+    a, b = (spark.createDataFrame(rows, "ID string, year int, t string, x double") for rows in (before, after))
+    compared, differing = set(), versions.differing
+
+    def watched(left, right):
+        compared.update(r.ID for r in left.collect())
+        return differing(left, right)
+
+    monkeypatch.setattr(versions, "differing", watched)
+    assert {r.ID for r in versions.changes(a, b).collect()} == {"b", "c", "d", "e", "f"}
+    assert compared == {"a", "f"}
