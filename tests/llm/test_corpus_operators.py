@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.llm import measures, word_codes
+from panelkit.llm.jobs import repeated_passage_removal
 from panelkit.llm.mixing import draw_shard, mix_sources, mixed_documents, share_targets
 from panelkit.llm.near_duplicates import near_duplicates, word_grams
 from panelkit.llm.neighbours import Cells, ProjectedIndex, nearest_neighbours, project, unit_rows
@@ -230,6 +232,24 @@ def test_repeats_among_similar_lines_of_one_text(spark):
         assert without_ranges(docs.collect()[1].text, found[2])[0] == b"<" * 9 + b">" * 9
 
 
+def test_removing_passages_shuffles_the_texts_once(spark, docs, scratch, capsys):
+    nulls = spark.createDataFrame([(64, None), (None, "x" * 500)], "doc_id long, text string")  # 64 also has a text
+    docs.select("doc_id", "text").union(nulls).write.parquet(f"{scratch}/documents.parquet")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        out = repeated_passage_removal(spark, scratch)
+        rows = out.collect()
+        out.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", final)) == 1
+    assert len(rows) == docs.count() + 2
+    assert [r.n_removed for r in rows if r.doc_id == 0] == [len(texts_of(docs)[0].encode())]
+    assert [r.n_removed > 400 for r in rows if r.doc_id == 64 and r.n_bytes] == [True]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     data = np.round(rng.normal(size=(600, 16)), 3)
